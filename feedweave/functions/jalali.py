@@ -91,7 +91,7 @@ def jalali_timestamp(
     if second is not None:
         valid = valid & (second.isNull() | second.between(0, 59))
     midnight = F.date_from_unix_date(_unix_day(year, month, day)).cast("timestamp_ntz")
-    at_minute = F.timestampadd("MINUTE", hour * 60 + minute, midnight)
+    at_minute = F.timestamp_add("MINUTE", hour * 60 + minute, midnight)
     return F.when(valid, at_minute)
 
 
