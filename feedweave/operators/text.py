@@ -184,13 +184,13 @@ def vector_entries(features: DataFrame, index_col: str, value_col: str) -> DataF
     )
 
 
-def trigram_lengths(lines: DataFrame, gap: int = 2) -> DataFrame:
+def trigram_rows(cleaned: DataFrame, clean_col: str = "clean", gap: int = 2) -> DataFrame:
     """(line_id, pos, i, len1, len2, len3, label) for every trigram of every piece.
 
-    Pieces are not dropped here; label is 1 when both neighbouring word-length
-    gaps exceed `gap`.
+    Pieces of the clean line are not dropped here; label is 1 when both
+    neighbouring word-length gaps exceed `gap`.
     """
-    pieces = clean_lines(lines).select("line_id", F.posexplode(split_sentences(F.col("clean"))).alias("pos", "piece"))
+    pieces = cleaned.select("line_id", F.posexplode(split_sentences(F.col(clean_col))).alias("pos", "piece"))
     words = pieces.select("line_id", F.col("pos").cast("int"), tokenize(F.col("piece")).alias("w"))
     size = F.size("w")
     triples = F.transform(
@@ -207,3 +207,8 @@ def trigram_lengths(lines: DataFrame, gap: int = 2) -> DataFrame:
         (F.abs(F.col("len2") - F.col("len1")) > gap) & (F.abs(F.col("len3") - F.col("len2")) > gap)
     ).cast("int")
     return rows.select("line_id", "pos", F.col("i").cast("int"), "len1", "len2", "len3", label.alias("label"))
+
+
+def trigram_lengths(lines: DataFrame, gap: int = 2) -> DataFrame:
+    """Trigram word lengths and gap labels of raw book lines (see `trigram_rows`)."""
+    return trigram_rows(clean_lines(lines), "clean", gap)

@@ -139,10 +139,14 @@ def web_graph_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("component_size").alias("section"), F.col("component").alias("key"),
         F.col("size").cast("double").alias("value"),
     )
-    euler = g.degree_balance(e).join(g.odd_degree_count(e)).select(
+    euler = g.total_degrees(e).agg(
+        F.count_if(F.col("in_degree") == F.col("out_degree")).alias("balanced"),
+        F.count_if(F.col("in_degree") != F.col("out_degree")).alias("unbalanced"),
+        F.count_if(F.col("degree") % 2 == 1).alias("odd_degree"),
+    ).select(
         F.inline(F.array(*[
             F.struct(F.lit("euler").alias("section"), F.lit(c).alias("key"), F.col(c).cast("double").alias("value"))
-            for c in ("balanced", "unbalanced", "n")
+            for c in ("balanced", "unbalanced", "odd_degree")
         ]))
     )
     diam = spark.range(1).select(
