@@ -35,9 +35,6 @@ MONTH_NAMES = [
     "اسفند",
 ]
 
-# White space as Unicode defines it, plus the ASCII separators 0x1C-0x1F.
-WHITESPACE_RUN = r"[\p{IsWhite_Space}\x{1C}-\x{1F}]+"
-
 QUOTE_TIME = r"^(\d{4})/(\d{1,2})/(\d{1,2}) (\d{1,2}):(\d{1,2})(?::(\d{1,2}))?$"
 CLOCK_TIME = r"^(\d{1,2}):(\d{1,2})$"
 
@@ -120,6 +117,16 @@ def quote_event_time(text: Column) -> Column:
     )
 
 
+# A written date: an optional first weekday word, then weekday, day, month name,
+# year, separator and 'H:M', separated by white space.  Six or seven tokens match
+# in exactly one way, because tokens are maximal runs of non-space characters.
+_WS = r"[\p{IsWhite_Space}\x{1C}-\x{1F}]"
+_TOK = r"[^\p{IsWhite_Space}\x{1C}-\x{1F}]+"
+WRITTEN_DATE = (
+    rf"^{_WS}*(?:{_TOK}{_WS}+)?{_TOK}{_WS}+({_TOK}){_WS}+({_TOK}){_WS}+({_TOK}){_WS}+{_TOK}{_WS}+({_TOK}){_WS}*$"
+)
+
+
 def news_event_time(text: Column) -> Column:
     """Written Jalali date -> Gregorian timestamp_ntz; unreadable -> null.
 
@@ -128,26 +135,22 @@ def news_event_time(text: Column) -> Column:
     weekday nor the separator is checked.
     """
     folded = fold_digits(text)
-    stripped = F.regexp_replace(folded, "^" + WHITESPACE_RUN + "|" + WHITESPACE_RUN + "$", "")
-    tokens = F.split(stripped, WHITESPACE_RUN)
-    n = F.size(tokens)
-    first = F.when(n == 7, 2).otherwise(1)
 
-    def tok(i: int) -> Column:
-        return F.try_element_at(tokens, first + (i - 1))
+    def part(i: int) -> Column:
+        return F.regexp_extract(folded, WRITTEN_DATE, i)
 
+    day_t, month_t, year_t, clock_t = part(1), part(2), part(3), part(4)
     months = F.create_map(*[x for i, m in enumerate(MONTH_NAMES, 1) for x in (F.lit(m), F.lit(i))])
-    day_t, month_t, year_t, clock_t = tok(2), tok(3), tok(4), tok(6)
+    month = F.try_element_at(months, month_t)
     readable = (
-        (stripped != "")
-        & n.isin(6, 7)
+        folded.rlike(WRITTEN_DATE)
         & day_t.rlike(r"^\d{1,2}$")
         & year_t.rlike(r"^\d{4}$")
         & clock_t.rlike(CLOCK_TIME)
+        & month.isNotNull()
     )
-    month = F.try_element_at(months, month_t)
     return F.when(
-        readable & month.isNotNull(),
+        readable,
         jalali_timestamp(
             _int(year_t),
             month,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweave.operators import news_analytics as na
+from feedweave.operators import search
 from feedweave.sources import topics
 from feedweave.sources.tables import read_table
 
@@ -93,3 +94,20 @@ def keyword_trend_daily(spark: SparkSession, data_dir: str, by_year: bool = Fals
 def quote_price_stats(spark: SparkSession, data_dir: str, start=na.DEFAULT_START, end=na.DEFAULT_END) -> DataFrame:
     """Min, max and mean rial price per symbol over quote events in a range."""
     return na.price_stats(quote_events(spark, data_dir), start, end)
+
+
+DEFAULT_SEARCH = "قیمت دلار"
+
+
+def news_term_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Term index over stored news documents (see `search.write_index` to persist it)."""
+    return search.term_index(news_events(spark, data_dir))
+
+
+def news_document_search(spark: SparkSession, data_dir: str, query: str = DEFAULT_SEARCH, k: int = 10) -> DataFrame:
+    """The k best news documents for a text query by summed TF-IDF of its terms."""
+    docs = news_events(spark, data_dir)
+    n_docs = docs.count()
+    ranked = search.search(search.term_index(docs), n_docs, search.query_terms(spark, query), k)
+    codes = docs.select(*search.DOC_KEYS, "code")
+    return ranked.join(codes, search.DOC_KEYS, "left").select("rank", *search.DOC_KEYS, "code", "score")
