@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedweave.functions import numbers
+from feedweave.functions.jalali import gregorian_to_jalali, quote_event_time
 from feedweave.operators import articles as art
+from feedweave.operators import html_extract as hx
+from feedweave.operators import news_analytics as na
 from feedweave.operators import publish as pub
 from feedweave.operators import quotes as qt
+from feedweave.session import run_dir
 from feedweave.sources.tables import read_table
+from feedweave.sources.topics import news_events
+from feedweave.streaming import jobs as sj
 
 ARTICLE_URL = r"/news/[0-9]+/"
 
@@ -136,3 +143,99 @@ def feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     news = pub.news_messages(art.dedup_articles(_articles(spark, data_dir)))
     quotes = pub.quote_messages(_quotes(spark, data_dir).select(*qt.QUOTE_FIELDS).distinct())
     return news.unionByName(quotes)
+
+
+def news_page_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article fields of crawled article pages; pages lacking a required element are left out.
+
+    `html_extract.extract_articles` also returns the rejected pages with a
+    reason, and `html_extract.write_run_snapshots` writes one snapshot per run.
+    """
+    pages = hx.filter_article_urls(read_table(spark, data_dir, "crawl_pages"))
+    parsed = hx.extract_articles(pages)
+    return parsed.filter(F.col("reason").isNull()).drop("reason")
+
+
+def _jalali_snapshot_name(ts) -> F.Column:
+    y, m, d = gregorian_to_jalali(F.to_date(ts))
+    return F.format_string(
+        "%04d-%02d-%02d_%s.csv", y, m, d, F.date_format(ts, "HH-mm-ss")
+    )
+
+
+def news_feed_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole news path over the crawl, ending in the weekly keyword trend.
+
+    crawl pages -> article URLs -> extracted fields -> snapshot rows (commas and
+    line breaks removed, tags joined by '-') -> daily merge, written as a
+    partitioned archive -> raw 'news' lines -> analysed events -> JSON on the
+    statistics topic -> keyword trend per ISO week.  Intermediate tables are
+    written under the shared working folder.
+    """
+    base = run_dir(spark, "news_feed")
+    pages = read_table(spark, data_dir, "crawl_pages")
+    parsed = hx.extract_articles(hx.filter_article_urls(pages))
+    articles = parsed.filter(F.col("reason").isNull()).join(pages.select("page_id", "fetched_at"), "page_id")
+    rows = art.sanitize_fields(
+        articles.select(
+            _jalali_snapshot_name(F.col("fetched_at")).alias("snapshot"),
+            *[F.array_join("tags", "-").alias("tags") if f == "tags" else F.col(f) for f in art.ARTICLE_FIELDS],
+        )
+    )
+    merged = art.merge_daily(rows)
+    art.write_daily_archive(merged, f"{base}/archive")
+    archive = spark.read.parquet(f"{base}/archive")
+    lines = pub.news_messages(art.dedup_articles(archive), with_index=True)
+    events = sj.news_events_from_lines(lines.select("topic", F.lit(0).alias("kafka_partition"),
+                                                    F.col("index").alias("msg_offset"), "value"))
+    stats = sj.fan_out(events, sj.NEWS_OUT_TOPICS).withColumns(
+        {"kafka_partition": F.lit(0), "msg_offset": F.monotonically_increasing_id()}
+    )
+    stats.write.mode("overwrite").partitionBy("topic").parquet(f"{base}/topics")
+    stored = spark.read.parquet(f"{base}/topics").filter(F.col("topic") == "news_statistics")
+    mentions = na.keyword_mentions(news_events(stored))
+    above = na.above_quartile(mentions, na.keyword_quartiles(mentions))
+    return na.keyword_trend(above, "week")
+
+
+def quote_feed_end_to_end(
+    spark: SparkSession, data_dir: str, start=na.DEFAULT_START, end=na.DEFAULT_END, max_age: str = "1 hour"
+) -> DataFrame:
+    """The whole quote path over the polls, ending in per-symbol price statistics.
+
+    polls -> quote elements -> fresh (event time within `max_age` of the poll) ->
+    daily archive of distinct fresh quotes -> 'crypto' lines published -> typed
+    prices -> statistics over the event-time range.  Unreadable elements are
+    written as rejects.
+    """
+    base = run_dir(spark, "quote_feed")
+    flat = qt.flatten_polls(read_table(spark, data_dir, "quote_polls"))
+    timed = flat.withColumn("ts", quote_event_time(F.col("datetime")))
+    typed = timed.withColumns(
+        {"price_usd": numbers.price_usd(F.col("p")), "price_irr": numbers.price_irr(F.col("p_irr"))}
+    )
+    typed.filter(F.col("ts").isNull() | F.col("price_irr").isNull()).withColumn(
+        "reason", F.when(F.col("ts").isNull(), F.lit("unreadable time")).otherwise(F.lit("untyped price"))
+    ).write.mode("overwrite").parquet(f"{base}/rejects")
+    fresh = typed.filter(
+        F.col("ts").isNotNull()
+        & (F.col("ts") >= F.col("polled_at") - F.expr(f"INTERVAL {max_age}"))
+        & F.col("price_irr").isNotNull()
+    )
+    kept = fresh.select(*qt.POLL_FIELDS, "polled_at", "ts", "price_irr").distinct()
+    kept.withColumns(
+        {"year": F.year("polled_at"), "month": F.month("polled_at"), "day": F.dayofmonth("polled_at")}
+    ).write.mode("overwrite").partitionBy("year", "month", "day").parquet(f"{base}/archive")
+    archived = spark.read.parquet(f"{base}/archive")
+    lines = archived.select(
+        F.lit("crypto").alias("topic"),
+        F.concat_ws("\t", *[F.coalesce(F.col(c), F.lit("")) for c in qt.POLL_FIELDS]).alias("value"),
+    )
+    pub.publish(lines, f"{base}/topic")
+    in_range = na.filter_time_range(archived, start, end)
+    return in_range.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("price_irr").alias("min_price"),
+        F.max("price_irr").alias("max_price"),
+        F.avg("price_irr").alias("mean_price"),
+    )
