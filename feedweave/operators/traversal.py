@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedweave.session import cut_lineage
 
-COLLAPSE_EVERY = 8
+MERGE_EVERY = 8
 
 
 def undirected_simple(edges: DataFrame) -> DataFrame:
@@ -34,41 +34,58 @@ def prepare_adjacency(edges: DataFrame) -> DataFrame:
     return cut_lineage(adj)
 
 
-def bfs(adjacency: DataFrame, sources: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def bfs(
+    adjacency: DataFrame, sources: DataFrame, max_rounds: int | None = None, undirected: bool = False
+) -> DataFrame:
     """Level-synchronous BFS from many sources at once.
 
     `sources` has columns (source, node): each source starts at its node.
     Returns (source, node, dist) for every node reachable from each source.
+
+    Every new level is checkpointed to the shared folder, so no plan grows with
+    the number of rounds and a lost executor recomputes one level at most; the
+    visited levels are merged into one checkpoint every MERGE_EVERY rounds.  On an undirected adjacency a neighbour of level L lies in
+    level L-1, L or L+1, so new nodes are found by an anti-join with the last
+    two levels instead of everything visited.
     Raises if `max_rounds` levels are not enough to finish.
     """
     state = cut_lineage(sources.select("source", "node", F.lit(0).alias("dist")).distinct())
+    pieces: list[DataFrame] = []
+    previous: DataFrame | None = None
     frontier = state
-    pieces: list[DataFrame] = [state]
     level = 0
     while True:
         if max_rounds is not None and level >= max_rounds:
             raise RuntimeError(f"BFS did not finish within {max_rounds} rounds")
-        reached = (
-            frontier.join(adjacency, frontier["node"] == adjacency["src"])
-            .select("source", F.col("dst").alias("node"))
-            .distinct()
+        reached = frontier.join(adjacency, frontier["node"] == adjacency["src"]).select(
+            "source", F.col("dst").alias("node")
         )
+        if undirected:
+            seen = frontier.select("source", "node")
+            if previous is not None:
+                seen = seen.union(previous.select("source", "node"))
+        else:
+            seen = state.select("source", "node")
+            for p in pieces:
+                seen = seen.union(p.select("source", "node"))
         fresh = cut_lineage(
-            reached.join(state.select("source", "node"), ["source", "node"], "left_anti")
-            .withColumn("dist", F.lit(level + 1))
+            reached.join(seen, ["source", "node"], "left_anti").distinct().withColumn("dist", F.lit(level + 1))
         )
         if fresh.isEmpty():
             break
         level += 1
         pieces.append(fresh)
-        state = pieces[0]
-        for p in pieces[1:]:
-            state = state.unionByName(p)
-        if len(pieces) >= COLLAPSE_EVERY:
-            state = cut_lineage(state)
-            pieces = [state]
-        frontier = fresh
-    return state
+        previous, frontier = frontier, fresh
+        if len(pieces) >= MERGE_EVERY:
+            merged = state
+            for p in pieces:
+                merged = merged.unionByName(p)
+            state = cut_lineage(merged)
+            pieces = []
+    result = state
+    for p in pieces:
+        result = result.unionByName(p)
+    return cut_lineage(result)
 
 
 def reachable(edges: DataFrame, source: str = "0") -> DataFrame:
@@ -195,13 +212,13 @@ def diameter(edges: DataFrame, batch: int = 16, max_passes: int = 64) -> int:
             return best
         half = max(1, batch // 2)
         if pass_no == 0:
-            chosen = candidates.orderBy(F.desc("deg"), F.asc("node")).limit(half)
+            chosen = candidates.orderBy(F.desc("deg"), F.asc("node")).limit(batch)
         else:
             high = candidates.orderBy(F.desc_nulls_first("ub"), F.desc("deg"), F.asc("node")).limit(half)
             low = candidates.orderBy(F.asc("lb"), F.desc("deg"), F.asc("node")).limit(batch - half)
             chosen = high.union(low).distinct()
         sources = chosen.select(F.col("node").alias("source"), "node")
-        dist = bfs(adj, sources)
+        dist = bfs(adj, sources, undirected=True)
         ecc = dist.groupBy("source").agg(F.max("dist").alias("ecc"))
         per_node = (
             dist.join(F.broadcast(ecc), "source")
