@@ -11,7 +11,7 @@ inside whole-stage codegen; no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Persian (U+06F0-06F9) and Arabic-Indic (U+0660-0669) digits, folded to ASCII 0-9.
@@ -104,16 +104,19 @@ def gregorian_to_jalali(day: Column) -> tuple[Column, Column, Column]:
 
 
 def quote_event_time(text: Column) -> Column:
-    """'Y/M/D H:M[:S]' Jalali text -> Gregorian timestamp_ntz at the minute; invalid -> null."""
+    """'Y/M/D H:M[:S]' Jalali text -> Gregorian timestamp_ntz at the minute; invalid -> null.
+
+    One full-match test, then one split into the numeric parts.
+    """
     t = F.trim(fold_digits(text))
+    parts = F.split(t, "[/ :]")
 
     def part(i: int) -> Column:
-        return _int(F.regexp_extract(t, QUOTE_TIME, i))
+        return _int(F.get(parts, i))
 
-    second = F.when(F.regexp_extract(t, QUOTE_TIME, 6) != "", part(6))
     return F.when(
         t.rlike(QUOTE_TIME),
-        jalali_timestamp(part(1), part(2), part(3), part(4), part(5), second),
+        jalali_timestamp(part(0), part(1), part(2), part(3), part(4), part(5)),
     )
 
 
@@ -159,3 +162,47 @@ def news_event_time(text: Column) -> Column:
             _int(F.regexp_extract(clock_t, CLOCK_TIME, 2)),
         ),
     )
+
+
+def _staged(df: DataFrame, out: str, ok: Column, parts: Column, n: int, build) -> DataFrame:
+    """Compute parts once as hidden columns, then `out` from them, then drop the helpers.
+
+    Catalyst does not inline an expensive expression that is referenced more
+    than once, so the text is split once per row however often the parts are used.
+    """
+    tmp = f"__{out}_parts"
+    staged = df.withColumns({f"{tmp}_ok": ok, tmp: parts})
+    staged = staged.withColumns({f"{tmp}{i}": F.get(F.col(tmp), i) for i in range(n)})
+    result = staged.withColumn(out, F.when(F.col(f"{tmp}_ok"), build([F.col(f"{tmp}{i}") for i in range(n)])))
+    return result.drop(f"{tmp}_ok", tmp, *[f"{tmp}{i}" for i in range(n)])
+
+
+def add_quote_event_time(df: DataFrame, src: str = "time", out: str = "ts") -> DataFrame:
+    """Adds `out`: `quote_event_time` of column `src`, parsing each text once."""
+    t = F.trim(fold_digits(F.col(src)))
+
+    def build(p):
+        return jalali_timestamp(_int(p[0]), _int(p[1]), _int(p[2]), _int(p[3]), _int(p[4]), _int(p[5]))
+
+    return _staged(df, out, F.coalesce(t.rlike(QUOTE_TIME), F.lit(False)), F.split(t, "[/ :]"), 6, build)
+
+
+def add_news_event_time(df: DataFrame, src: str = "time", out: str = "ts") -> DataFrame:
+    """Adds `out`: `news_event_time` of column `src`, matching each text once."""
+    folded = fold_digits(F.col(src))
+    parts = F.split(F.regexp_replace(folded, WRITTEN_DATE, "$1\t$2\t$3\t$4"), "\t")
+    months = F.create_map(*[x for i, m in enumerate(MONTH_NAMES, 1) for x in (F.lit(m), F.lit(i))])
+
+    def build(p):
+        day_t, month_t, year_t, clock_t = p
+        month = F.try_element_at(months, month_t)
+        readable = (
+            day_t.rlike(r"^\d{1,2}$") & year_t.rlike(r"^\d{4}$") & clock_t.rlike(CLOCK_TIME) & month.isNotNull()
+        )
+        clock = F.split(clock_t, ":")
+        return F.when(
+            readable,
+            jalali_timestamp(_int(year_t), month, _int(day_t), _int(F.get(clock, 0)), _int(F.get(clock, 1))),
+        )
+
+    return _staged(df, out, F.coalesce(folded.rlike(WRITTEN_DATE), F.lit(False)), parts, 4, build)

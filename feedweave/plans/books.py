@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweave.operators import text as tx
-from feedweave.sources.tables import read_table
+from feedweave.sources.tables import read_table, spread
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "book_lines").select("line_id", "value")
+    return spread(read_table(spark, data_dir, "book_lines").select("line_id", "value"))
 
 
 def _sentences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweave.functions import numbers
-from feedweave.functions.jalali import gregorian_to_jalali, quote_event_time
+from feedweave.functions.jalali import add_quote_event_time, gregorian_to_jalali
 from feedweave.operators import articles as art
 from feedweave.operators import html_extract as hx
 from feedweave.operators import news_analytics as na
 from feedweave.operators import publish as pub
 from feedweave.operators import quotes as qt
 from feedweave.session import run_dir
-from feedweave.sources.tables import read_table
+from feedweave.sources.tables import read_table, spread
 from feedweave.sources.topics import news_events
 from feedweave.streaming import jobs as sj
 
@@ -21,11 +21,11 @@ ARTICLE_URL = r"/news/[0-9]+/"
 
 
 def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "article_rows")
+    return spread(read_table(spark, data_dir, "article_rows"))
 
 
 def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "quote_rows")
+    return spread(read_table(spark, data_dir, "quote_rows"))
 
 
 def article_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def news_page_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     `html_extract.extract_articles` also returns the rejected pages with a
     reason, and `html_extract.write_run_snapshots` writes one snapshot per run.
     """
-    pages = hx.filter_article_urls(read_table(spark, data_dir, "crawl_pages"))
+    pages = spread(hx.filter_article_urls(read_table(spark, data_dir, "crawl_pages")))
     parsed = hx.extract_articles(pages)
     return parsed.filter(F.col("reason").isNull()).drop("reason")
 
@@ -210,7 +210,7 @@ def quote_feed_end_to_end(
     """
     base = run_dir(spark, "quote_feed")
     flat = qt.flatten_polls(read_table(spark, data_dir, "quote_polls"))
-    timed = flat.withColumn("ts", quote_event_time(F.col("datetime")))
+    timed = add_quote_event_time(flat, "datetime", "ts")
     typed = timed.withColumns(
         {"price_usd": numbers.price_usd(F.col("p")), "price_irr": numbers.price_irr(F.col("p_irr"))}
     )

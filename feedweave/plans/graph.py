@@ -9,11 +9,11 @@ from feedweave.operators import graph as g
 from feedweave.operators import traversal as tr
 from feedweave.session import cut_lineage
 from feedweave.sources.edges import split_edges
-from feedweave.sources.tables import read_table
+from feedweave.sources.tables import read_table, spread
 
 
 def edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_edges(read_table(spark, data_dir, "web_links"))[0]
+    return split_edges(spread(read_table(spark, data_dir, "web_links")))[0]
 
 
 def web_edges_load(spark: SparkSession, data_dir: str) -> DataFrame:

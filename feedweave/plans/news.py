@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from feedweave.operators import news_analytics as na
 from feedweave.operators import search
 from feedweave.sources import topics
-from feedweave.sources.tables import read_table
+from feedweave.sources.tables import read_table, spread
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "stat_messages")
+    return spread(read_table(spark, data_dir, "stat_messages"))
 
 
 def news_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,3 +16,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     select what they need.
     """
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over the cluster when a scan yields fewer partitions than cores.
+
+    A table stored as a few large row groups scans as a few tasks; CPU-heavy
+    row-wise parsing then runs on a few cores.  With many input files the scan
+    is already wide and this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -9,7 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedweave.functions.english import clean_text
-from feedweave.functions.jalali import gregorian_to_jalali, news_event_time, quote_event_time
+from feedweave.functions.jalali import (
+    add_news_event_time,
+    add_quote_event_time,
+    gregorian_to_jalali,
+    news_event_time,
+    quote_event_time,
+)
 from feedweave.functions.numbers import delta_percentage, price_irr, price_usd
 from feedweave.functions.persian import normalize_persian
 from feedweave.operators import graph as g
@@ -114,14 +120,16 @@ JALALI_NEWS = [
 
 def test_jalali_quote_time(spark):
     df = spark.createDataFrame(JALALI_QUOTES, "t string, want timestamp_ntz")
-    for r in df.select("want", quote_event_time(F.col("t")).alias("got")).collect():
-        assert r.got == r.want
+    staged = add_quote_event_time(df, "t", "staged")
+    for r in staged.select("want", "staged", quote_event_time(F.col("t")).alias("got")).collect():
+        assert r.got == r.want and r.staged == r.want
 
 
 def test_jalali_news_time(spark):
     df = spark.createDataFrame(JALALI_NEWS, "t string, want timestamp_ntz")
-    for r in df.select("want", news_event_time(F.col("t")).alias("got")).collect():
-        assert r.got == r.want
+    staged = add_news_event_time(df, "t", "staged")
+    for r in staged.select("want", "staged", news_event_time(F.col("t")).alias("got")).collect():
+        assert r.got == r.want and r.staged == r.want
 
 
 def test_gregorian_to_jalali_round_trip(spark):
