@@ -165,15 +165,19 @@ def news_event_time(text: Column) -> Column:
 
 
 def _staged(df: DataFrame, out: str, ok: Column, parts: Column, n: int, build) -> DataFrame:
-    """Compute parts once as hidden columns, then `out` from them, then drop the helpers.
+    """Split each text once into hidden part columns, then build `out` from them.
 
-    Catalyst does not inline an expensive expression that is referenced more
-    than once, so the text is split once per row however often the parts are used.
+    Catalyst does not inline an expensive expression referenced more than once
+    into a projection, but it does inline everything into a filter it pushes
+    down.  `out` is therefore produced by a one-row generator: predicates on a
+    generator's output stay above it, so a later filter on `out` neither
+    re-parses the text nor moves the parse below a repartition.
     """
     tmp = f"__{out}_parts"
     staged = df.withColumns({f"{tmp}_ok": ok, tmp: parts})
     staged = staged.withColumns({f"{tmp}{i}": F.get(F.col(tmp), i) for i in range(n)})
-    result = staged.withColumn(out, F.when(F.col(f"{tmp}_ok"), build([F.col(f"{tmp}{i}") for i in range(n)])))
+    value = F.when(F.col(f"{tmp}_ok"), build([F.col(f"{tmp}{i}") for i in range(n)]))
+    result = staged.select("*", F.inline(F.array(F.struct(value.alias(out)))))
     return result.drop(f"{tmp}_ok", tmp, *[f"{tmp}{i}" for i in range(n)])
 
 
