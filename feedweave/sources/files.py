@@ -32,7 +32,10 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_csv(spark: SparkSession, path: str, header: bool = True, sep: str = ",") -> DataFrame:
     """A delimited file with a header; every column is read as text."""
-    return spark.read.csv(path, header=header, sep=sep, inferSchema=False, quote="", escape="")
+    return spark.read.csv(
+        path, header=header, sep=sep, inferSchema=False, quote="", escape="",
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+    )
 
 
 def scan_quotes(spark: SparkSession, path: str) -> DataFrame:
@@ -88,3 +91,25 @@ def sql_over_views(spark: SparkSession, tables: dict[str, DataFrame], sql: str)
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return spark.sql(sql)
+
+
+def write_snapshot_files(df: DataFrame, path: str, clock: str, sep: str = ",") -> None:
+    """Write delimited snapshot files with a header, one folder per crawl run.
+
+    Rows are partitioned by the run's date and clock, so each run's snapshot is
+    its own folder and rerunning a run replaces only that run.
+    """
+    (
+        df.withColumns({"run_date": F.to_date(clock), "run_id": F.date_format(clock, "yyyy-MM-dd_HH-mm-ss")})
+        .drop(clock)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("header", "true")
+        .option("sep", sep)
+        .option("quote", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("emptyValue", "")
+        .partitionBy("run_date", "run_id")
+        .csv(path)
+    )

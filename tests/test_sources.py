@@ -91,3 +91,28 @@ def test_stream_publish_rerun_publishes_nothing_twice(spark, scratch, sf001):
         sj.stream_publish(spark, archive, os.path.join(base, "topic"), os.path.join(base, "cp"))
     published = spark.read.parquet(os.path.join(base, "topic"))
     assert published.count() == spark.read.parquet(archive).count()
+
+
+def test_snapshot_files_round_trip(spark, scratch, sf001):
+    from feedweave.operators import html_extract as hx
+
+    base = fresh(scratch, "csvsnap")
+    pages = read_table(spark, sf001, "crawl_pages")
+    parsed = hx.extract_articles(hx.filter_article_urls(pages)).filter("reason is null")
+    rows = art.sanitize_fields(
+        parsed.join(pages.select("page_id", "fetched_at"), "page_id").select(
+            "fetched_at", *[F.array_join("tags", "-").alias("tags") if f == "tags" else F.col(f) for f in art.ARTICLE_FIELDS]
+        )
+    )
+    files.write_snapshot_files(rows, base + "/out", "fetched_at")
+    back = files.scan_csv(spark, base + "/out").select(*art.ARTICLE_FIELDS)
+    want = rows.select(*art.ARTICLE_FIELDS)
+    assert sorted(map(tuple, back.fillna("").collect())) == sorted(map(tuple, want.fillna("").collect()))
+
+
+def test_command_line_lists_queries(capsys):
+    from feedweave.__main__ import main
+
+    assert main(["--list"]) == 0
+    names = capsys.readouterr().out.split()
+    assert "keyword_trend_weekly" in names and "giant_component_diameter" in names
