@@ -8,6 +8,8 @@ only sees per-round scalars (row counts, a handful of chosen source ids).
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from feedweave.operators.graph import top_nodes
 from feedweave.session import cut_lineage
 
 MERGE_EVERY = 8
+HOT_SALTS = 32
 
 
 def undirected_simple(edges: DataFrame) -> DataFrame:
@@ -23,20 +26,66 @@ def undirected_simple(edges: DataFrame) -> DataFrame:
     return e.union(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def prepare_adjacency(edges: DataFrame) -> DataFrame:
-    """Distinct (src, dst) pairs hash-partitioned by src and checkpointed.
+@dataclass(frozen=True)
+class Adjacency:
+    """Distinct (src, salt, dst) edges hash-partitioned by (src, salt), checkpointed.
 
-    Every BFS round joins on src, so the adjacency is shuffled once here and
-    each round shuffles only its (small) frontier.
+    Sources with more than `threshold` out-edges are "hot": their edges are
+    spread over `salts` buckets so that no single task holds a hub's whole
+    neighbour list.  `hot` lists those sources; the threshold guarantees at
+    most 1000 of them, so the list is a bounded literal.
+    """
+
+    edges: DataFrame
+    hot: tuple[str, ...]
+    salts: int
+
+
+def prepare_adjacency(
+    edges: DataFrame, salts: int = HOT_SALTS, threshold: int | None = None, min_threshold: int = 1000
+) -> Adjacency:
+    """Shuffle the adjacency once for every BFS round that follows.
+
+    Every round joins its frontier on (src, salt); only the frontier is
+    shuffled.  The default threshold is max(min_threshold, edges / 1000), so at
+    most 1000 sources are hot.
     """
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    adj = edges.select("src", "dst").distinct().repartition(parts, "src")
-    return cut_lineage(adj)
+    adj = cut_lineage(edges.select("src", "dst").distinct())
+    if threshold is None:
+        threshold = max(min_threshold, adj.count() // 1000)
+    hot = cut_lineage(
+        adj.groupBy("src").agg(F.count(F.lit(1)).alias("out")).filter(F.col("out") > threshold).select(
+            F.col("src").alias("hot_src")
+        )
+    )
+    salted = (
+        adj.join(F.broadcast(hot), adj["src"] == hot["hot_src"], "left")
+        .withColumn(
+            "salt",
+            F.when(F.col("hot_src").isNotNull(), F.pmod(F.xxhash64("dst"), F.lit(salts)).cast("int")).otherwise(0),
+        )
+        .select("src", "salt", "dst")
+        .repartition(parts, "src", "salt")
+    )
+    hot_ids = tuple(r.hot_src for r in hot.collect())
+    return Adjacency(cut_lineage(salted), hot_ids, salts)
+
+
+def _neighbours(frontier: DataFrame, adjacency: Adjacency) -> DataFrame:
+    """(source, node) one step from the frontier; frontier rows of hot nodes go to every salt."""
+    if adjacency.hot:
+        every_salt = F.sequence(F.lit(0), F.lit(adjacency.salts - 1))
+        salt = F.explode(F.when(F.col("node").isin(*adjacency.hot), every_salt).otherwise(F.array(F.lit(0))))
+    else:
+        salt = F.lit(0)
+    keyed = frontier.select("source", F.col("node").alias("src"), salt.alias("salt"))
+    return keyed.join(adjacency.edges, ["src", "salt"]).select("source", F.col("dst").alias("node"))
 
 
 def bfs(
-    adjacency: DataFrame, sources: DataFrame, max_rounds: int | None = None, undirected: bool = False
+    adjacency: Adjacency, sources: DataFrame, max_rounds: int | None = None, undirected: bool = False
 ) -> DataFrame:
     """Level-synchronous BFS from many sources at once.
 
@@ -58,9 +107,7 @@ def bfs(
     while True:
         if max_rounds is not None and level >= max_rounds:
             raise RuntimeError(f"BFS did not finish within {max_rounds} rounds")
-        reached = frontier.join(adjacency, frontier["node"] == adjacency["src"]).select(
-            "source", F.col("dst").alias("node")
-        )
+        reached = _neighbours(frontier, adjacency)
         if undirected:
             seen = frontier.select("source", "node")
             if previous is not None:
@@ -195,7 +242,7 @@ def diameter(edges: DataFrame, batch: int = 16, max_passes: int = 64) -> int:
     Raises instead of returning a bound if `max_passes` is not enough.
     """
     und = undirected_simple(edges)
-    adj = cut_lineage(und.repartition(int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")), "src"))
+    adj = prepare_adjacency(und)
     nodes = cut_lineage(
         und.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("deg"))
     )

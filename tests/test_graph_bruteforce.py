@@ -71,3 +71,21 @@ def test_diameter_raises_when_not_proven(spark):
     df = spark.createDataFrame(chain, "src string, dst string")
     with pytest.raises(RuntimeError):
         tr.diameter(df, batch=1, max_passes=1)
+
+
+def test_salted_hub_gives_same_levels(spark):
+    hub_edges = [("h", str(i)) for i in range(40)] + [(str(i), "h") for i in range(0, 40, 3)]
+    rnd = random.Random(7)
+    edges = hub_edges + [(str(rnd.randrange(40)), str(rnd.randrange(40))) for _ in range(30)] + [("39", "x"), ("x", "y")]
+    df = spark.createDataFrame(edges, "src string, dst string")
+    adj = tr.prepare_adjacency(df, salts=4, threshold=2)
+    assert len(adj.hot) >= 1
+    assert adj.edges.select("salt").distinct().count() > 1
+    out = {}
+    for s, d in edges:
+        out.setdefault(s, set()).add(d)
+    sources = spark.createDataFrame([("h", "h"), ("5", "5")], "source string, node string")
+    got = {(r.source, r.node): r.dist for r in tr.bfs(adj, sources).collect()}
+    want = {("h", n): d for n, d in bfs(out, "h").items()}
+    want.update({("5", n): d for n, d in bfs(out, "5").items()})
+    assert got == want
