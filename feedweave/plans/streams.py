@@ -8,11 +8,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedweave.session import run_dir
+from feedweave.sources.tables import table_path
 from feedweave.streaming import jobs as sj
 from feedweave.sources.topics import MESSAGE_SCHEMA
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def _source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The table as a stream: its folder of part files, or the single file by name."""
+    path = table_path(data_dir, table)
+    if _is_dir(spark, path):
+        return sj.topic_stream(spark, path)
     return sj.topic_stream(spark, data_dir, glob=f"{table}.parquet")
 
 

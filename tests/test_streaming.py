@@ -85,3 +85,11 @@ def test_rejects_have_reasons(spark, sf001):
     r = streams.stream_rejects(spark, sf001)
     assert r.filter(F.col("reason").isNull()).count() == 0
     assert set(x.topic for x in r.select("topic").distinct().collect()) <= {"news", "crypto"}
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, scratch, sf001):
+    folder = os.path.join(scratch, "tables-" + uuid.uuid4().hex[:8])
+    read_table(spark, sf001, "feed_messages").repartition(3).write.parquet(os.path.join(folder, "feed_messages.parquet"))
+    got = streams.feed_topic_route(spark, folder)
+    want = sj.route_topics(read_table(spark, sf001, "feed_messages"))
+    assert _sorted(got) == _sorted(want)
