@@ -12,7 +12,7 @@ from feedweave.operators import html_extract as hx
 from feedweave.operators import news_analytics as na
 from feedweave.operators import publish as pub
 from feedweave.operators import quotes as qt
-from feedweave.session import run_dir
+from feedweave.session import cut_lineage, run_dir
 from feedweave.sources.tables import read_table, spread
 from feedweave.sources.topics import news_events
 from feedweave.streaming import jobs as sj
@@ -193,7 +193,7 @@ def news_feed_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     stats.write.mode("overwrite").partitionBy("topic").parquet(f"{base}/topics")
     stored = spark.read.parquet(f"{base}/topics").filter(F.col("topic") == "news_statistics")
-    mentions = na.keyword_mentions(news_events(stored))
+    mentions = cut_lineage(na.keyword_mentions(news_events(stored)))
     above = na.above_quartile(mentions, na.keyword_quartiles(mentions))
     return na.keyword_trend(above, "week")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedweave.operators import news_analytics as na
 from feedweave.operators import search
+from feedweave.session import cut_lineage
 from feedweave.sources import topics
 from feedweave.sources.tables import read_table, spread
 
@@ -76,8 +77,12 @@ def keyword_quartiles_approx(spark: SparkSession, data_dir: str, keywords: list[
 
 
 def keywords_above_quartile(spark: SparkSession, data_dir: str, keywords: list[str] | None = None) -> DataFrame:
-    """News events that mention a keyword more often than its first quartile."""
-    mentions = na.keyword_mentions(news_events(spark, data_dir), keywords)
+    """News events that mention a keyword more often than its first quartile.
+
+    The mention table (a few numbers per event) is checkpointed once, so the
+    topic's JSON is parsed once for both the quartiles and the comparison.
+    """
+    mentions = cut_lineage(na.keyword_mentions(news_events(spark, data_dir), keywords))
     return na.above_quartile(mentions, na.keyword_quartiles(mentions))
 
 
