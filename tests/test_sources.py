@@ -24,6 +24,7 @@ def fresh(scratch, name):
 
 def test_scan_text_and_quotes_tsv(spark, scratch):
     root = fresh(scratch, "files")
+    # The book line and the quote row below are made up for the test.
     with open(os.path.join(root, "book.txt"), "w") as f:
         f.write("one line\nsecond line\n")
     assert files.scan_text(spark, os.path.join(root, "book.txt")).count() == 2
@@ -36,6 +37,7 @@ def test_scan_text_and_quotes_tsv(spark, scratch):
 def test_scan_csv_reads_everything_as_text(spark, scratch):
     root = fresh(scratch, "csv")
     path = os.path.join(root, "recipes.csv")
+    # Made-up recipe rows for the test.
     with open(path, "w") as f:
         f.write("RecipeId,RecipeCategory,Calories\n1,< 15 Mins,12.5\n2,Pie,NA\n")
     df = files.scan_csv(spark, path)
@@ -45,6 +47,7 @@ def test_scan_csv_reads_everything_as_text(spark, scratch):
 
 def test_scan_pages_takes_one_file_per_subdirectory(spark, scratch):
     root = fresh(scratch, "crawl")
+    # A made-up crawl tree for the test.
     os.makedirs(os.path.join(root, "site", "news", "1"))
     with open(os.path.join(root, "site", "news", "1", "index.html"), "w") as f:
         f.write("<html>a</html>")
