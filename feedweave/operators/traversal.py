@@ -18,6 +18,7 @@ from feedweave.session import cut_lineage
 
 MERGE_EVERY = 8
 HOT_SALTS = 32
+EDGES_PER_PARTITION = 1_000_000
 
 
 def undirected_simple(edges: DataFrame) -> DataFrame:
@@ -47,14 +48,20 @@ def prepare_adjacency(
     """Shuffle the adjacency once for every BFS round that follows.
 
     Every round joins its frontier on (src, salt); only the frontier is
-    shuffled.  The default threshold is max(min_threshold, edges / 1000), so at
-    most 1000 sources are hot.
+    shuffled.  The adjacency gets about one partition per EDGES_PER_PARTITION
+    edges (at least the default parallelism, at most the shuffle partitions),
+    because its partitions are read in every round.  The default threshold is
+    max(min_threshold, edges / 1000), so at most 1000 sources are hot.
     """
     spark = edges.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     adj = cut_lineage(edges.select("src", "dst").distinct())
+    n_edges = adj.count()
+    parts = min(
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        max(spark.sparkContext.defaultParallelism, n_edges // EDGES_PER_PARTITION),
+    )
     if threshold is None:
-        threshold = max(min_threshold, adj.count() // 1000)
+        threshold = max(min_threshold, n_edges // 1000)
     hot = cut_lineage(
         adj.groupBy("src").agg(F.count(F.lit(1)).alias("out")).filter(F.col("out") > threshold).select(
             F.col("src").alias("hot_src")
