@@ -230,3 +230,21 @@ def test_accuracy_and_weighted_f1(spark):
     assert ml.accuracy(p).first().accuracy == 0.75
     total = ml.class_metrics(p).filter("label is null").first()
     assert math.isclose(total.f1, 11 / 15) and total.support == 4
+
+
+def test_weekly_trend_by_iso_week_year(spark):
+    above = spark.createDataFrame(
+        [
+            ("k", dt.datetime(2021, 1, 1, 10)),
+            ("k", dt.datetime(2021, 12, 31, 10)),
+            ("k", dt.datetime(2022, 1, 3, 10)),
+            ("k", None),
+        ],
+        "keyword string, ts timestamp_ntz",
+    )
+    merged = rows(na.keyword_trend(above, "week"), "keyword", "week", "n")
+    assert merged == [("k", 1, 1), ("k", 52, 1), ("k", 53, 1)]
+    split = rows(na.keyword_trend(above, "week", by_year=True), "week", "year", "n")
+    assert split == [(1, 2022, 1), (52, 2021, 1), (53, 2020, 1)]
+    daily = rows(na.keyword_trend(above, "day", by_year=True), "day", "year")
+    assert daily == [(1, 2021), (3, 2022), (365, 2021)]
