@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +49,9 @@ def prepare_adjacency(
     """Shuffle the adjacency once for every BFS round that follows.
 
     Every round joins its frontier on (src, salt); only the frontier is
-    shuffled.  The adjacency gets about one partition per EDGES_PER_PARTITION
+    shuffled.  The checkpointed adjacency is also kept in executor memory
+    (spilling to disk) while the traversal runs; a lost block is re-read from
+    the checkpoint.  Call `release` when done.  The adjacency gets about one partition per EDGES_PER_PARTITION
     edges (at least the default parallelism, at most the shuffle partitions),
     because its partitions are read in every round.  The default threshold is
     max(min_threshold, edges / 1000), so at most 1000 sources are hot.
@@ -77,7 +80,13 @@ def prepare_adjacency(
         .repartition(parts, "src", "salt")
     )
     hot_ids = tuple(r.hot_src for r in hot.collect())
-    return Adjacency(cut_lineage(salted), hot_ids, salts)
+    stored = cut_lineage(salted).persist(StorageLevel.MEMORY_AND_DISK)
+    return Adjacency(stored, hot_ids, salts)
+
+
+def release(adjacency: Adjacency) -> None:
+    """Drop the in-memory copy of a prepared adjacency."""
+    adjacency.edges.unpersist()
 
 
 def _neighbours(frontier: DataFrame, adjacency: Adjacency) -> DataFrame:
@@ -156,7 +165,10 @@ def reachable(edges: DataFrame, source: str = "0") -> DataFrame:
         .distinct()
         .select(F.lit(source).alias("source"), "node")
     )
-    return bfs(adj, start).select("node")
+    try:
+        return bfs(adj, start).select("node")
+    finally:
+        release(adj)
 
 
 def unreached(edges: DataFrame, vertices: DataFrame, source: str = "0") -> DataFrame:
@@ -250,44 +262,47 @@ def diameter(edges: DataFrame, batch: int = 16, max_passes: int = 64) -> int:
     """
     und = undirected_simple(edges)
     adj = prepare_adjacency(und)
-    nodes = cut_lineage(
-        und.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("deg"))
-    )
-    if nodes.isEmpty():
-        return 0
-    bounds = cut_lineage(
-        nodes.select("node", "deg", F.lit(0).alias("lb"), F.lit(None).cast("int").alias("ub"))
-    )
-    best = 0
-    for pass_no in range(max_passes):
-        candidates = bounds.filter(F.col("ub").isNull() | (F.col("ub") > F.lit(best)))
-        if candidates.isEmpty():
-            return best
-        half = max(1, batch // 2)
-        if pass_no == 0:
-            chosen = candidates.orderBy(F.desc("deg"), F.asc("node")).limit(batch)
-        else:
-            high = candidates.orderBy(F.desc_nulls_first("ub"), F.desc("deg"), F.asc("node")).limit(half)
-            low = candidates.orderBy(F.asc("lb"), F.desc("deg"), F.asc("node")).limit(batch - half)
-            chosen = high.union(low).distinct()
-        sources = chosen.select(F.col("node").alias("source"), "node")
-        dist = bfs(adj, sources, undirected=True)
-        ecc = dist.groupBy("source").agg(F.max("dist").alias("ecc"))
-        per_node = (
-            dist.join(F.broadcast(ecc), "source")
-            .groupBy("node")
-            .agg(
-                F.max(F.greatest(F.col("dist"), F.col("ecc") - F.col("dist"))).alias("lb_new"),
-                F.min(F.col("ecc") + F.col("dist")).alias("ub_new"),
-            )
+    try:
+        nodes = cut_lineage(
+            und.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("deg"))
         )
+        if nodes.isEmpty():
+            return 0
         bounds = cut_lineage(
-            bounds.join(per_node, "node", "left").select(
-                "node",
-                "deg",
-                F.greatest("lb", F.coalesce("lb_new", F.lit(0))).alias("lb"),
-                F.least("ub", "ub_new").alias("ub"),
-            )
+            nodes.select("node", "deg", F.lit(0).alias("lb"), F.lit(None).cast("int").alias("ub"))
         )
-        best = max(best, bounds.agg(F.max("lb")).first()[0] or 0)
-    raise RuntimeError(f"diameter not proven within {max_passes} passes")
+        best = 0
+        for pass_no in range(max_passes):
+            candidates = bounds.filter(F.col("ub").isNull() | (F.col("ub") > F.lit(best)))
+            if candidates.isEmpty():
+                return best
+            half = max(1, batch // 2)
+            if pass_no == 0:
+                chosen = candidates.orderBy(F.desc("deg"), F.asc("node")).limit(batch)
+            else:
+                high = candidates.orderBy(F.desc_nulls_first("ub"), F.desc("deg"), F.asc("node")).limit(half)
+                low = candidates.orderBy(F.asc("lb"), F.desc("deg"), F.asc("node")).limit(batch - half)
+                chosen = high.union(low).distinct()
+            sources = chosen.select(F.col("node").alias("source"), "node")
+            dist = bfs(adj, sources, undirected=True)
+            ecc = dist.groupBy("source").agg(F.max("dist").alias("ecc"))
+            per_node = (
+                dist.join(F.broadcast(ecc), "source")
+                .groupBy("node")
+                .agg(
+                    F.max(F.greatest(F.col("dist"), F.col("ecc") - F.col("dist"))).alias("lb_new"),
+                    F.min(F.col("ecc") + F.col("dist")).alias("ub_new"),
+                )
+            )
+            bounds = cut_lineage(
+                bounds.join(per_node, "node", "left").select(
+                    "node",
+                    "deg",
+                    F.greatest("lb", F.coalesce("lb_new", F.lit(0))).alias("lb"),
+                    F.least("ub", "ub_new").alias("ub"),
+                )
+            )
+            best = max(best, bounds.agg(F.max("lb")).first()[0] or 0)
+        raise RuntimeError(f"diameter not proven within {max_passes} passes")
+    finally:
+        release(adj)
