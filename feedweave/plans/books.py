@@ -26,47 +26,58 @@ def _terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def book_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line after the ordered English clean-up."""
     return tx.clean_lines(_lines(spark, data_dir))
 
 
 def book_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentence pieces of each clean line; '' and ' ' pieces dropped, positions kept."""
     return _sentences(spark, data_dir)
 
 
 def sentence_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of single-space separated pieces of each sentence, empty pieces included."""
     return tx.sentence_lengths(_sentences(spark, data_dir)).select("line_id", "pos", "length")
 
 
 def sentence_tokens(spark: SparkSession, data_dir: str, keep_empty: bool = False) -> DataFrame:
+    """Lower-cased white-space tokens of each sentence."""
     return tx.tokens(_sentences(spark, data_dir), keep_empty).select("line_id", "pos", "words")
 
 
 def stopword_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentence tokens without English stop words, order and repeats kept."""
     return _terms(spark, data_dir).select("line_id", "pos", F.col("terms").alias("words"))
 
 
 def sentence_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word bigrams and trigrams within each sentence."""
     return tx.with_ngrams(_tokens(spark, data_dir)).select("line_id", "pos", "bigrams", "trigrams")
 
 
 def book_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of every token over the corpus, stop words included."""
     return tx.counts(_tokens(spark, data_dir), "words", "word")
 
 
 def book_trigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of every trigram over the corpus."""
     tri = _tokens(spark, data_dir).select(tx.ngrams(F.col("words"), 3).alias("trigrams"))
     return tx.counts(tri, "trigrams", "ngram")
 
 
 def book_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct tokens left after stop-word removal."""
     return tx.vocabulary(_terms(spark, data_dir))
 
 
 def sentence_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact term counts per sentence after stop-word removal."""
     return tx.term_frequencies(_terms(spark, data_dir))
 
 
 def sentence_hashed_tf(spark: SparkSession, data_dir: str, buckets: int = tx.DEFAULT_BUCKETS) -> DataFrame:
+    """Term counts per sentence folded into hash buckets (MurmurHash3, as MLlib hashes)."""
     return tx.hashed_term_counts(_tokens(spark, data_dir), buckets)
 
 
@@ -75,11 +86,13 @@ def _sentence_count(spark: SparkSession, data_dir: str) -> int:
 
 
 def sentence_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF weight of every term in every sentence with smoothed natural-log IDF."""
     n_docs = _sentence_count(spark, data_dir)
     return tx.tf_idf(tx.term_frequencies(_terms(spark, data_dir)), n_docs)
 
 
 def term_idf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Document frequency and IDF of each vocabulary word, sentences being the documents."""
     n_docs = _sentence_count(spark, data_dir)
     return tx.term_idf(_terms(spark, data_dir), n_docs)
 
@@ -125,4 +138,5 @@ def sparse_vector_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trigram_length_features(spark: SparkSession, data_dir: str, gap: int = 2) -> DataFrame:
+    """Word lengths of every trigram and whether both neighbouring length gaps exceed `gap`."""
     return tx.trigram_lengths(_lines(spark, data_dir), gap)

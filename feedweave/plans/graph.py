@@ -13,6 +13,7 @@ from feedweave.sources.tables import read_table, spread
 
 
 def edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edge rows of the link list (header and comment rows set aside)."""
     return split_edges(spread(read_table(spark, data_dir, "web_links")))[0]
 
 
@@ -22,80 +23,99 @@ def web_edges_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edge rows leaving each source node, duplicates and self-loops counted."""
     return g.out_degrees(edges(spark, data_dir))
 
 
 def in_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edge rows entering each target node, duplicates and self-loops counted."""
     return g.in_degrees(edges(spark, data_dir))
 
 
 def total_degrees(spark: SparkSession, data_dir: str, how: str = "inner") -> DataFrame:
+    """In-, out- and total degree; how='inner' keeps nodes with both sides, 'full' all nodes."""
     return g.total_degrees(edges(spark, data_dir), how)
 
 
 def mean_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean out-, in- and total degree, each over the nodes of its own table."""
     return g.mean_degrees(edges(spark, data_dir))
 
 
 def top_degree_nodes(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k nodes with the highest out-, in- and total degree, ties by node."""
     return g.top_degree_nodes(edges(spark, data_dir), k)
 
 
 def adjacency_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted out-neighbours of every source node, duplicates kept."""
     return g.adjacency_lists(edges(spark, data_dir))
 
 
 def graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct source or target node."""
     return g.vertices(edges(spark, data_dir))
 
 
 def odd_degree_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nodes with odd total degree (the undirected Euler-path condition)."""
     return g.odd_degree_count(edges(spark, data_dir))
 
 
 def degree_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nodes with equal and with unequal in- and out-degree (the directed Euler condition)."""
     return g.degree_balance(edges(spark, data_dir))
 
 
 def two_hop_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All directed paths u->v->w with u != w, multiplied by duplicate edges."""
     return g.two_hop_paths(edges(spark, data_dir))
 
 
 def directed_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-hop paths closed by an edge back to the start, every rotation and duplicate."""
     return g.directed_triangles(edges(spark, data_dir))
 
 
 def canonical_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each directed 3-cycle once, written from its smallest node."""
     return g.canonical_triangles(edges(spark, data_dir))
 
 
 def reciprocal_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-hop paths whose end also links back to the middle node."""
     return g.reciprocal_paths(edges(spark, data_dir))
 
 
 def reachable_from_zero(spark: SparkSession, data_dir: str, source: str = "0") -> DataFrame:
+    """Nodes reachable from `source` along edge direction, the source included."""
     return tr.reachable(edges(spark, data_dir), source)
 
 
 def unreached_nodes(spark: SparkSession, data_dir: str, source: str = "0") -> DataFrame:
+    """Vertices that the traversal from `source` does not reach."""
     e = edges(spark, data_dir)
     return tr.unreached(e, g.vertices(e), source)
 
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weakly connected components, each node labelled by the smallest node connected to it."""
     return tr.connected_components(edges(spark, data_dir))
 
 
 def component_sizes(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+    """The k largest components with their vertex counts."""
     return tr.component_sizes(tr.connected_components(edges(spark, data_dir)), k)
 
 
 def giant_component_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edge rows inside the largest component."""
     e = edges(spark, data_dir)
     return tr.giant_component_edges(e, tr.connected_components(e))
 
 
 def giant_component_diameter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact diameter of the largest component, ignoring direction, duplicates and self-loops."""
     e = edges(spark, data_dir)
     giant = cut_lineage(tr.giant_component_edges(e, tr.connected_components(e)))
     d = tr.diameter(giant)

@@ -17,10 +17,12 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def news_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed news events of the news statistics topic."""
     return topics.news_events(_messages(spark, data_dir))
 
 
 def quote_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed quote events of the crypto statistics topic."""
     return topics.quote_events(_messages(spark, data_dir))
 
 

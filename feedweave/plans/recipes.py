@@ -29,18 +29,22 @@ def recipe_class_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recipe_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class labels: most frequent class first, ties by name."""
     return ml.label_index(_selected(spark, data_dir))
 
 
 def recipe_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven features as a double array with the class label."""
     return ml.feature_vectors(_selected(spark, data_dir))
 
 
 def recipe_feature_pca(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Projection of the features onto their first k principal components (rows not centred)."""
     return ml.pca_projection(_selected(spark, data_dir), k)
 
 
 def recipe_train_test_split(spark: SparkSession, data_dir: str, seed: int = 1111) -> DataFrame:
+    """A seeded 80/20 split decided by a hash of RecipeId."""
     return ml.split_by_key(_selected(spark, data_dir), "RecipeId", seed=seed).select("RecipeId", "part")
 
 
@@ -58,10 +62,12 @@ def recipe_mlp_classifier(spark: SparkSession, data_dir: str, model_path: str |
 
 
 def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-split accuracy of the recipe classifier."""
     return ml.accuracy(cut_lineage(recipe_mlp_classifier(spark, data_dir)))
 
 
 def prediction_weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall and F1 of the recipe classifier, and their weighted means."""
     return ml.class_metrics(cut_lineage(recipe_mlp_classifier(spark, data_dir)))
 
 
