@@ -52,7 +52,7 @@ def prepare_adjacency(
     shuffled.  The checkpointed adjacency is also kept in executor memory
     (spilling to disk) while the traversal runs; a lost block is re-read from
     the checkpoint.  Call `release` when done.  The adjacency gets about one partition per EDGES_PER_PARTITION
-    edges (at least the default parallelism, at most the shuffle partitions),
+    edges (at least twice the default parallelism, at most the shuffle partitions),
     because its partitions are read in every round.  The default threshold is
     max(min_threshold, edges / 1000), so at most 1000 sources are hot.
     """
@@ -61,7 +61,7 @@ def prepare_adjacency(
     n_edges = adj.count()
     parts = min(
         int(spark.conf.get("spark.sql.shuffle.partitions")),
-        max(spark.sparkContext.defaultParallelism, n_edges // EDGES_PER_PARTITION),
+        max(2 * spark.sparkContext.defaultParallelism, n_edges // EDGES_PER_PARTITION),
     )
     if threshold is None:
         threshold = max(min_threshold, n_edges // 1000)
