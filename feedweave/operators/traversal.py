@@ -197,10 +197,11 @@ def _small_star(pairs: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(pairs: DataFrame) -> bool:
+    """True when every pair points to a root and every node has one root (one Spark job)."""
     his = pairs.select(F.col("hi").alias("lo")).distinct()
-    if not pairs.join(his, "lo", "left_semi").isEmpty():
-        return False
-    return pairs.groupBy("hi").count().filter(F.col("count") > 1).isEmpty()
+    lo_not_root = pairs.join(his, "lo", "left_semi").select(F.lit(1).alias("v"))
+    two_roots = pairs.groupBy("hi").count().filter(F.col("count") > 1).select(F.lit(1).alias("v"))
+    return lo_not_root.union(two_roots).isEmpty()
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:

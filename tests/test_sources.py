@@ -119,3 +119,13 @@ def test_command_line_lists_queries(capsys):
     assert main(["--list"]) == 0
     names = capsys.readouterr().out.split()
     assert "keyword_trend_weekly" in names and "giant_component_diameter" in names
+
+
+def test_command_line_writes_a_query_result(spark, scratch, sf0001):
+    from feedweave.__main__ import main
+
+    out = os.path.join(fresh(scratch, "cli"), "out_degrees")
+    assert main(["out_degrees", sf0001, out]) == 0
+    from feedweave.plans import graph
+
+    assert spark.read.parquet(out).count() == graph.out_degrees(spark, sf0001).count()
