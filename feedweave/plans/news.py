@@ -113,8 +113,12 @@ def news_term_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_document_search(spark: SparkSession, data_dir: str, query: str = DEFAULT_SEARCH, k: int = 10) -> DataFrame:
     """The k best news documents for a text query by summed TF-IDF of its terms."""
-    docs = news_events(spark, data_dir)
+    messages = _messages(spark, data_dir)
+    docs = topics.news_events(messages)
     n_docs = docs.count()
-    ranked = search.search(search.term_index(docs), n_docs, search.query_terms(spark, query), k)
-    codes = docs.select(*search.DOC_KEYS, "code")
+    ranked = cut_lineage(search.search(search.term_index(docs), n_docs, search.query_terms(spark, query), k))
+    # Only the k ranked messages are parsed again for their codes; the keys are
+    # plain columns of the topic, so the semi-join runs before any JSON parsing.
+    top = messages.join(F.broadcast(ranked.select(*search.DOC_KEYS)), search.DOC_KEYS, "left_semi")
+    codes = topics.news_events(top).select(*search.DOC_KEYS, "code")
     return ranked.join(codes, search.DOC_KEYS, "left").select("rank", *search.DOC_KEYS, "code", "score")
