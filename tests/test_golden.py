@@ -248,3 +248,22 @@ def test_weekly_trend_by_iso_week_year(spark):
     assert split == [(1, 2022, 1), (52, 2021, 1), (53, 2020, 1)]
     daily = rows(na.keyword_trend(above, "day", by_year=True), "day", "year")
     assert daily == [(1, 2021), (3, 2022), (365, 2021)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_quartile_is_an_observed_count_near_the_quartile_rank(spark, data_root, folder):
+    import os
+
+    from feedweave.plans import news
+
+    d = os.path.join(data_root, folder)
+    mentions = na.keyword_mentions(news.news_events(spark, d)).filter(F.col("n").isNotNull())
+    counts: dict[str, list[int]] = {}
+    for r in mentions.select("keyword", "n").collect():
+        counts.setdefault(r.keyword, []).append(r.n)
+    for r in news.keyword_quartiles_approx(spark, d).collect():
+        values = sorted(counts[r.keyword])
+        n = len(values)
+        positions = [i + 1 for i, v in enumerate(values) if v == r.threshold]
+        assert positions, (r.keyword, r.threshold)
+        assert any(abs(p - 0.25 * n) <= 0.01 * n + 1 for p in positions)
