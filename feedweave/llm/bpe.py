@@ -23,12 +23,75 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from feedweave.llm.textbytes import slices
+from feedweave.llm.textbytes import WHITE, SpanHashes, runs, slices, text_bytes
 from feedweave.sources.tables import read_table
 
 NEVER = 1 << 40
-KEPT_WORDS = 500_000
+KEPT_WORDS = 3_000_000
 DECODED_ROWS = 500
+LONG_WORD = 500
+#: Byte-level vocabularies write each byte as one character below this code point.
+LETTERS = 0x200
+WORD_END = LETTERS
+
+
+def _spans(start: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions start, start + 1, ... of each span, one span after another."""
+    return np.repeat(start - np.cumsum(lengths) + lengths, lengths) + np.arange(int(lengths.sum()))
+
+
+class Ragged:
+    """Lists of numbers in one array: `values`, the list (`rows`) that each belongs to, and where lists start."""
+
+    def __init__(self, rows: np.ndarray | None = None, values: np.ndarray | None = None, count: int = 0):
+        self.rows = np.zeros(0, np.int64) if rows is None else rows
+        self.values = np.zeros(0, np.int64) if values is None else values
+        self.count = count
+        self.lengths = np.bincount(self.rows, minlength=count)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    @classmethod
+    def grouped(cls, rows: np.ndarray, values: np.ndarray, count: int) -> Ragged:
+        """From values in any order of lists, but in order within each."""
+        order = np.argsort(rows, kind="stable")
+        return cls(rows[order], values[order], count)
+
+    def take(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values of some lists one after another, and the lists' lengths."""
+        lengths = self.lengths[lists]
+        return self.values[_spans(self.starts[lists], lengths)], lengths
+
+    def extended(self, values: np.ndarray) -> Ragged:
+        """With one more list for each value."""
+        rows = np.r_[self.rows, self.count + np.arange(len(values))]
+        return Ragged(rows, np.r_[self.values, values], self.count + len(values))
+
+
+class Known:
+    """Token ids of the words met so far, found by the words' 64-bit hashes."""
+
+    def __init__(self):
+        self.keys, self.starts, self.lengths = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.values = np.zeros(0, np.int32)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of each key, and whether it is there."""
+        at = np.searchsorted(self.keys, keys)
+        inside = np.minimum(at, max(0, len(self.keys) - 1))
+        return at, self.keys[inside] == keys if len(self.keys) else np.zeros(len(keys), bool)
+
+    def add(self, keys: np.ndarray, codes: Ragged) -> None:
+        """Keep new words; the keys ascend."""
+        at, _ = self.find(keys)
+        self.keys = np.insert(self.keys, at, keys)
+        self.starts = np.insert(self.starts, at, codes.starts + len(self.values))
+        self.lengths = np.insert(self.lengths, at, codes.lengths)
+        self.values = np.r_[self.values, codes.values.astype(np.int32)]
+
+    def take(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of the words at some places one after another, and how many each has."""
+        lengths = self.lengths[at].astype(np.int64)
+        return self.values[_spans(self.starts[at], lengths)], lengths
 
 
 class Vocabulary:
@@ -46,6 +109,7 @@ class Vocabulary:
         made = np.array([self.ids["".join(p)] for p in pairs], np.int64)
         self.size = max([*self.ids.values(), *self.special.values()]) + 1
         self.rank = np.full(self.size, -1, np.int64)
+        self.made = made
         self.left, self.right = np.zeros(self.size, np.int64), np.zeros(self.size, np.int64)
         order = np.arange(len(pairs))
         self.rank[made], self.left[made], self.right[made] = order, left, right
@@ -58,10 +122,36 @@ class Vocabulary:
         real = np.ones(self.size, bool)
         for ok, a, b, m in zip(whole.tolist(), left.tolist(), right.tolist(), made.tolist(), strict=True):
             real[m] = ok and real[a] and real[b]
-        self.proposed = {t: i for t, i in self.ids.items() if real[i]}
-        self.longest = max(map(len, self.proposed))
-        self.words: dict[bytes, int] = {}
-        self.tokens: list[list[int]] = []
+        self.plain, self.final = self._letters()
+        self.edges, self.children, self.token_at = self._tree([(t, i) for t, i in self.ids.items() if real[i]])
+        self.known = Known()
+
+    def _letters(self) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of single characters, inside a word and at its end."""
+        plain, final = np.full(LETTERS, -1, np.int64), np.full(LETTERS, -1, np.int64)
+        for token, i in self.ids.items():
+            if len(token) == 1:
+                plain[ord(token)] = i
+            elif token[1:] == self.suffix:
+                final[ord(token[0])] = i
+        return plain, final
+
+    def _tree(self, tokens: list[tuple[str, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Prefix tree of the tokens: sorted keys of its edges, the node each leads to, and the token at each node."""
+        nodes: dict[int, int] = {}
+        at = [-1]
+        for token, i in tokens:
+            node = 0
+            letters = [*map(ord, token.removesuffix(self.suffix))] + [WORD_END] * token.endswith(self.suffix)
+            for letter in letters:
+                if (key := node * (LETTERS + 1) + letter) not in nodes:
+                    nodes[key] = len(at)
+                    at.append(-1)
+                node = nodes[key]
+            at[node] = i
+        keys, children = np.fromiter(nodes, np.int64, len(nodes)), np.fromiter(nodes.values(), np.int64, len(nodes))
+        order = np.argsort(keys)
+        return keys[order], children[order], np.array(at, np.int64)
 
     @cached_property
     def library(self) -> Tokenizer:
@@ -99,22 +189,76 @@ class Vocabulary:
             limit[open_] = np.where(later, ry + 1, rx)
         return fine
 
-    def propose(self, word: str) -> list[int]:
-        """Cut a word into the longest tokens from left to right."""
-        out, at, end = [], 0, len(word)
-        while at < end:
-            token = self.proposed.get(word[at:] + self.suffix) if end - at <= self.longest else None
-            stop = end
-            if token is None:
-                stop = min(end - 1, at + self.longest)
-                while (token := self.proposed.get(word[at:stop])) is None:
-                    stop -= 1
-            out.append(token)
-            at = stop
+    def step(self, node: np.ndarray, letter: np.ndarray | int) -> np.ndarray:
+        """The node below in the prefix tree, or -1."""
+        keys = node * (LETTERS + 1) + letter
+        at = np.minimum(np.searchsorted(self.edges, keys), len(self.edges) - 1)
+        return np.where(self.edges[at] == keys, self.children[at], -1)
+
+    def propose(self, letters: np.ndarray, start: np.ndarray, end: np.ndarray) -> Ragged:
+        """Cut words into the longest tokens from left to right, all words at once."""
+        word, at = np.arange(len(start)), start.copy()
+        found_word, found = [], []
+        while len(word):
+            token, stop = np.full(len(word), -1), at.copy()
+            walker, node, here = np.arange(len(word)), np.zeros(len(word), np.int64), at.copy()
+            while len(walker):
+                node = self.step(node, letters[here])
+                ok = node >= 0
+                walker, node, here = walker[ok], node[ok], here[ok] + 1
+                last = here == end[word[walker]]
+                below = np.where(last, self.step(node, WORD_END), node)
+                made = np.where(below >= 0, self.token_at[below], -1)
+                hit = made >= 0
+                token[walker[hit]], stop[walker[hit]] = made[hit], here[hit]
+                walker, node, here = walker[~last], node[~last], here[~last]
+            found_word.append(word)
+            found.append(token)
+            more = stop < end[word]
+            word, at = word[more], stop[more]
+        return Ragged.grouped(np.concatenate(found_word), np.concatenate(found), len(start))
+
+    def merge_all(self, letters: np.ndarray, start: np.ndarray, end: np.ndarray) -> Ragged:
+        """Merge many words side by side: each round applies the next merge of every word."""
+        lengths = end - start
+        word = np.repeat(np.arange(len(start)), lengths)
+        tokens = self.plain[letters[_spans(start, lengths)]]
+        last = np.cumsum(lengths) - 1
+        tokens[last] = self.final[letters[end - 1]]
+        rank = self._ranks(tokens, word, np.arange(len(tokens)))
+        done_word, done = [], []
+        while len(tokens):
+            first = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
+            sizes = np.diff(np.r_[first, len(word)])
+            best = np.repeat(np.minimum.reduceat(rank, first), sizes)
+            over = best == NEVER
+            done_word.append(word[over])
+            done.append(tokens[over])
+            hit = (rank == best) & ~over
+            # Of overlapping equal pairs, as in `aaa`, every second one merges.
+            begun = np.flatnonzero(hit & ~np.r_[False, hit[:-1]])
+            at = np.flatnonzero(hit)
+            at = at[(at - begun[np.searchsorted(begun, at, side="right") - 1]) % 2 == 0] if len(at) else at
+            tokens[at] = self.made[rank[at]]
+            stay = ~over
+            stay[at + 1] = False
+            place = np.cumsum(stay) - 1
+            tokens, word, rank = tokens[stay], word[stay], rank[stay]
+            changed = place[at]
+            changed = np.r_[changed, changed[changed > 0] - 1]
+            rank[changed] = self._ranks(tokens, word, changed)
+        return Ragged.grouped(np.concatenate(done_word or [word]), np.concatenate(done or [tokens]), len(start))
+
+    def _ranks(self, tokens: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Rank of the merge of each token and the next one in its word."""
+        out = np.full(len(at), NEVER)
+        pairs = np.flatnonzero(at + 1 < len(tokens))
+        pairs = pairs[word[at[pairs]] == word[at[pairs] + 1]]
+        out[pairs] = self.pair_rank(tokens[at[pairs]], tokens[at[pairs] + 1])
         return out
 
     def merge(self, word: str) -> list[int]:
-        """Merge a word pair by pair: always the pair of lowest rank, the leftmost of equal ones."""
+        """Merge one long word pair by pair: always the pair of lowest rank, the leftmost of equal ones."""
         tokens: list[int | None] = [self.ids[c] for c in word[:-1]] + [self.ids[word[-1] + self.suffix]]
         after, before = [*range(1, len(tokens)), -1], [-1, *range(len(tokens) - 1)]
         found = self.merges.get
@@ -133,47 +277,76 @@ class Vocabulary:
                     heapq.heappush(heap, (*m, p, tokens[p], tokens[q]))
         return [t for t in tokens if t is not None]
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
+    def encode_words(self, words: list[str]) -> Ragged:
         """Token ids of words that are already normalised and split."""
-        cuts = [self.propose(w) for w in words]
-        lengths = np.fromiter(map(len, cuts), np.int64, len(cuts))
-        flat = np.fromiter((t for c in cuts for t in c), np.int64, int(lengths.sum()))
-        word = np.repeat(np.arange(len(cuts)), lengths)
-        inside = np.flatnonzero(word[:-1] == word[1:])
-        for i in np.unique(word[inside[~self.compatible(flat[inside], flat[inside + 1])]]).tolist():
-            cuts[i] = self.merge(words[i])
-        return cuts
-
-    def learn(self, chunks: list[bytes]) -> None:
-        """Encode runs of text between white space and keep the results."""
-        split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        normal, pre = self.library.normalizer, self.library.pre_tokenizer
-        words: dict[str, int] = {}
-        parts: list[list[int]] = []  # word numbers; special tokens as -1 - id
-        for chunk in chunks:
-            mine: list[int] = []
-            for piece in split.split(chunk.decode()) if split else [chunk.decode()]:
-                if piece in self.special:
-                    mine.append(-1 - self.special[piece])
-                elif piece:
-                    text = normal.normalize_str(piece) if normal else piece
-                    mine += [words.setdefault(w, len(words)) for w, _ in pre.pre_tokenize_str(text)]
-            parts.append(mine)
-        codes = self.encode_words(list(words))
-        for chunk, mine in zip(chunks, parts, strict=True):
-            self.words[chunk] = len(self.tokens)
-            self.tokens.append([t for w in mine for t in (codes[w] if w >= 0 else [-1 - w])])
+        end = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+        start = np.r_[0, end[:-1]] if len(end) else end
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        cuts = self.propose(letters, start, end) if words else Ragged()
+        inside = np.flatnonzero(cuts.rows[:-1] == cuts.rows[1:])
+        wrong = np.zeros(len(words), bool)
+        wrong[cuts.rows[inside[~self.compatible(cuts.values[inside], cuts.values[inside + 1])]]] = True
+        wrong = np.flatnonzero(wrong)
+        long = end[wrong] - start[wrong] > LONG_WORD
+        short, long = wrong[~long], wrong[long].tolist()
+        mended = self.merge_all(letters, start[short], end[short])
+        single = [self.merge(words[i]) for i in long]
+        keep = np.ones(len(words), bool)
+        keep[wrong] = False
+        keep = keep[cuts.rows]
+        return Ragged.grouped(
+            np.concatenate([cuts.rows[keep], short[mended.rows], np.repeat(np.array(long, np.int64), [*map(len, single)])]),
+            np.concatenate([cuts.values[keep], mended.values, np.array([t for x in single for t in x], np.int64)]),
+            len(words),
+        )
+
+    def encode_chunks(self, texts: list[str]) -> Ragged:
+        """Token ids of runs of text between white space.
+
+        Chunks without special tokens or further white space are normalised and split
+        in one call; the spaces between them tell which piece belongs to which.
+        """
+        together, odd = " ".join(texts), []
+        if len(together.split()) != len(texts) or any(s in together for s in self.special):
+            odd = [i for i, t in enumerate(texts) if len(t.split()) != 1 or any(s in t for s in self.special)]
+        normal = self.library.normalizer.normalize_str if self.library.normalizer else str
+        split, numbers = self.library.pre_tokenizer.pre_tokenize_str, {}
+        plain = np.setdiff1d(np.arange(len(texts)), np.array(odd, np.int64))
+        line = normal(" ".join(texts[i] for i in plain.tolist()))
+        pieces = split(line)
+        spaces = np.flatnonzero(np.frombuffer(line.encode("utf-32-le"), np.uint32) == 32)
+        owner = plain[np.searchsorted(spaces, np.fromiter((p[1][0] for p in pieces), np.int64, len(pieces)))] if pieces else plain[:0]
+        words = [numbers.setdefault(p[0], len(numbers)) for p in pieces]
+        extra_owner, extra = [], []
+        between = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else re.compile("(?!)")
+        for i in odd:
+            for piece in filter(None, between.split(texts[i])):
+                found = [-1 - self.special[piece]] if piece in self.special else [numbers.setdefault(w, len(numbers)) for w, _ in split(normal(piece))]
+                extra += found
+                extra_owner += [i] * len(found)
+        codes = self.encode_words(list(numbers))
+        whole = Ragged.grouped(np.r_[owner, np.array(extra_owner, np.int64)], np.array(words + extra, np.int64), len(texts))
+        special = whole.values < 0
+        table = codes.extended(-1 - whole.values[special])
+        at = np.where(special, codes.count + np.cumsum(special) - 1, whole.values)
+        tokens, lengths = table.take(at)
+        return Ragged(np.repeat(whole.rows, lengths), tokens, len(texts))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Token ids of each text; none for a null or empty one."""
-        split = [(t or "").encode().split() for t in texts.to_pylist()]
-        if len(self.words) > KEPT_WORDS:
-            self.words, self.tokens = {}, []
-        new = {w for text in split for w in text}.difference(self.words)
-        if new:
-            self.learn(list(new))
-        ids = [[t for w in text for t in self.tokens[self.words[w]]] for text in split]
-        return pa.array(ids, pa.list_(pa.int32()))
+        data, offsets = text_bytes(texts)
+        start, end = runs(~WHITE[data], offsets)
+        keys, first, word = np.unique(SpanHashes(data).of(start, end), return_index=True, return_inverse=True)
+        if len(self.known.keys) > KEPT_WORDS:
+            self.known = Known()
+        new = np.flatnonzero(~self.known.find(keys)[1])
+        if len(new):
+            buffer = data.tobytes()
+            places = zip(start[first[new]].tolist(), end[first[new]].tolist(), strict=True)
+            self.known.add(keys[new], self.encode_chunks([buffer[a:b].decode() for a, b in places]))
+        tokens, lengths = self.known.take(self.known.find(keys)[0][word])
+        before = np.r_[0, np.cumsum(lengths)][np.searchsorted(start, offsets)]
+        return pa.ListArray.from_arrays(pa.array(before, pa.int32()), pa.array(tokens, pa.int32()))
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """Tokens of each list joined by a space, special ones included."""
