@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from feedweave.llm.textbytes import WHITE, SpanHashes, runs, slices, text_bytes
+from feedweave.llm.textbytes import WHITE, SpanHashes, runs, slices, spans, text_bytes
 from feedweave.sources.tables import read_table
 
 NEVER = 1 << 40
@@ -35,11 +35,6 @@ LETTERS = 0x200
 WORD_END = LETTERS
 
 
-def _spans(start: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions start, start + 1, ... of each span, one span after another."""
-    return np.repeat(start - np.cumsum(lengths) + lengths, lengths) + np.arange(int(lengths.sum()))
-
-
 class Ragged:
     """Lists of numbers in one array: `values`, the list (`rows`) that each belongs to, and where lists start."""
 
@@ -59,7 +54,7 @@ class Ragged:
     def take(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The values of some lists one after another, and the lists' lengths."""
         lengths = self.lengths[lists]
-        return self.values[_spans(self.starts[lists], lengths)], lengths
+        return self.values[spans(self.starts[lists], lengths)], lengths
 
     def extended(self, values: np.ndarray) -> Ragged:
         """With one more list for each value."""
@@ -91,7 +86,7 @@ class Known:
     def take(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of the words at some places one after another, and how many each has."""
         lengths = self.lengths[at].astype(np.int64)
-        return self.values[_spans(self.starts[at], lengths)], lengths
+        return self.values[spans(self.starts[at], lengths)], lengths
 
 
 class Vocabulary:
@@ -222,7 +217,7 @@ class Vocabulary:
         """Merge many words side by side: each round applies the next merge of every word."""
         lengths = end - start
         word = np.repeat(np.arange(len(start)), lengths)
-        tokens = self.plain[letters[_spans(start, lengths)]]
+        tokens = self.plain[letters[spans(start, lengths)]]
         last = np.cumsum(lengths) - 1
         tokens[last] = self.final[letters[end - 1]]
         rank = self._ranks(tokens, word, np.arange(len(tokens)))

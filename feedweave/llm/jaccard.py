@@ -4,7 +4,7 @@ The Jaccard distance is a metric, so documents can be joined region by region ar
 pivots.  Most documents share next to nothing with any other, though, and lie at
 distance 1 from every pivot; regions drawn by distance alone would hold them all.
 Therefore a count of shared shingles first sets aside the documents that can't have
-a partner, and a pivot is the head of the documents that share one of their smallest
+a partner, and a pivot is the head of the documents that share one of their rarest
 shingles.  A document on the border belongs to several regions.  Inside a region,
 distances to its pivots and the triangle inequality decide which pairs to compare.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweave.llm.lookup import lookup_join
-from feedweave.llm.textbytes import BASE, LOWER, WHITE, SpanHashes, mix, owner, runs, slices, text_bytes, windows
+from feedweave.llm.textbytes import BASE, LOWER, WHITE, SpanHashes, mix, owner, runs, slices, spans, text_bytes, windows
 from feedweave.operators.traversal import connected_components
 from feedweave.session import cut_lineage
 from feedweave.sources.tables import read_table
@@ -157,17 +157,76 @@ def measure_sets(docs: DataFrame) -> DataFrame:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's shingles, and the smallest of them: more than it may lack in a partner."""
+    """Each document's shingles."""
     for batch in batches:
         for docs in slices(batch, "text"):
             rows, values = shingle_sets(docs.column("text"))
             ends = np.searchsorted(rows, np.arange(docs.num_rows + 1))
-            sets = [values[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
-            heads = [s[: len(s) // 4 + 1].view(np.int64) for s in sets]
-            yield pa.RecordBatch.from_arrays(
-                [docs.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(heads, _LONGS)],
-                names=["doc_id", "shingles", "heads"],
-            )
+            sets = [values[a:b].tobytes() for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([docs.column("doc_id"), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
+
+
+def _packs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of documents with a name, the sizes of their sets, their distinct shingles, and which of these each has."""
+    number = 0
+    for batch in batches:
+        for docs in slices(batch, "shingles"):
+            sets = [np.frombuffer(x, np.uint64) for x in docs.column("shingles").to_pylist()]
+            values, which = np.unique(np.concatenate(sets), return_inverse=True)
+            yield f"{TaskContext.get().partitionId()}:{number}", docs, np.array([*map(len, sets)]), values, which
+            number += 1
+
+
+def _count_shingles(sets: DataFrame, parts: int) -> DataFrame:
+    """(pack, part, levels): how common each distinct shingle of a pack is: 0 if only one document has it."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, _, _, values, which in _packs(batches):
+            counts = np.bincount(which).astype(np.uint32)
+            part = ((values >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+            cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(part)]
+            out = [{"pack": name, "part": int(part[a]), "hashes": values[a:b].tobytes(), "counts": counts[a:b].tobytes()} for a, b in zip(cuts, cuts[1:], strict=False)]
+            yield pa.RecordBatch.from_pylist(out)
+
+    def answer(table: pa.Table) -> pa.Table:
+        hashes = [np.frombuffer(x, np.uint64) for x in table.column("hashes").to_pylist()]
+        counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table.column("counts").to_pylist()])
+        _, which = np.unique(np.concatenate(hashes), return_inverse=True)
+        levels = np.log2(np.bincount(which, counts))[which].astype(np.uint8)
+        ends = np.cumsum([0, *map(len, hashes)]).tolist()
+        return table.select(["pack", "part"]).append_column("levels", pa.array([levels[a:b].tobytes() for a, b in zip(ends, ends[1:], strict=False)], pa.binary()))
+
+    asked = sets.mapInArrow(ask, "pack string, part bigint, hashes binary, counts binary")
+    return asked.groupBy("part").applyInArrow(answer, "pack string, part bigint, levels binary")
+
+
+def rarest_shingles(sets: DataFrame) -> DataFrame:
+    """(doc_id, head): the rarest shingles of each document, one more than it may lack in a partner.
+
+    Rarity is the number of documents with the shingle, in powers of two, then its hash;
+    any order that all documents share would do.  Shingles of one document are left out.
+    """
+    levels = _count_shingles(sets, 2 * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, docs, sizes, values, which in _packs(batches):
+            out = {"pack": name, "doc_ids": docs.column("doc_id").to_pylist(), "sizes": sizes.tolist(), "hashes": values.tobytes(), "which": which.astype(np.uint32).tobytes()}
+            yield pa.RecordBatch.from_pylist([out])
+
+    def choose(table: pa.Table) -> pa.Table:
+        docs = table.filter(pc.is_valid(table.column("hashes"))).to_pylist()[0]
+        replies = table.filter(pc.is_valid(table.column("levels"))).sort_by("part").column("levels").to_pylist()
+        which, values = np.frombuffer(docs["which"], np.uint32), np.frombuffer(docs["hashes"], np.int64)
+        level, sizes = np.frombuffer(b"".join(replies), np.uint8)[which], np.array(docs["sizes"])
+        doc = np.repeat(np.arange(len(sizes)), sizes)
+        order = np.lexsort((which, level, doc))
+        place = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        heads = order[(place <= np.repeat(sizes // 4, sizes)) & (level[order] > 0)]
+        return pa.table({"doc_id": np.array(docs["doc_ids"], np.int64)[doc[heads]], "head": values[which[heads]]})
+
+    packs = sets.mapInArrow(pack, "pack string, doc_ids array<bigint>, sizes array<bigint>, hashes binary, which binary")
+    together = packs.unionByName(levels, allowMissingColumns=True)
+    return together.groupBy("pack").applyInArrow(choose, "doc_id bigint, head bigint")
 
 
 def join_region(table: pa.Table) -> pa.Table:
@@ -182,15 +241,14 @@ def join_region(table: pa.Table) -> pa.Table:
     sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
     size = np.array([*map(len, sets)])
     starts = np.cumsum(size) - size
-    _, number = np.unique(np.concatenate(sets), return_inverse=True)
-    marked = np.zeros(number.max() + 1, np.int64)
+    _, number, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    holding = np.repeat(np.arange(len(ids)), size)[np.argsort(number, kind="stable")]
+    begin = np.cumsum(holders) - holders
 
     def common(pivot: int) -> np.ndarray:
+        """How many shingles each document shares with the pivot."""
         own = number[starts[pivot] : starts[pivot] + size[pivot]]
-        marked[own] = 1
-        counts = np.add.reduceat(marked[number], starts)
-        marked[own] = 0
-        return counts
+        return np.bincount(holding[spans(begin[own], holders[own])], minlength=len(ids))
 
     group, links = np.arange(len(ids)), []
     both = common(0)
@@ -211,8 +269,8 @@ def join_region(table: pa.Table) -> pa.Table:
 def link_documents(docs: DataFrame, representatives: DataFrame) -> DataFrame:
     """(src, dst): links that connect the representatives' similar sets."""
     chosen = lookup_join(docs.select(F.col("doc_id").cast("long"), "text"), representatives.withColumn("wanted", F.lit(True)), ["doc_id"], "doc_id", salts=1)
-    sets = cut_lineage(chosen.filter("wanted").select("doc_id", "text").mapInArrow(_sets, "doc_id bigint, shingles binary, heads array<bigint>"))
-    heads = sets.select("doc_id", F.explode("heads").alias("head"))
+    sets = cut_lineage(chosen.filter("wanted").select("doc_id", "text").mapInArrow(_sets, "doc_id bigint, shingles binary"))
+    heads = cut_lineage(rarest_shingles(sets))
     pivots = heads.groupBy("head").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64("doc_id"), "doc_id")).doc_id.alias("pivot"))
     pivots = cut_lineage(pivots.filter("n > 1").drop("n"))
     members = cut_lineage(heads.join(pivots, "head").select("pivot", "doc_id").distinct())
@@ -224,7 +282,7 @@ def link_documents(docs: DataFrame, representatives: DataFrame) -> DataFrame:
         pairs.select("pivot", "doc_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
         .join(sets.select("doc_id", "shingles"), "doc_id")
         .groupBy("pivot", "low", "high")
-        .applyInArrow(lambda table: join_region(table), "src bigint, dst bigint")
+        .applyInArrow(join_region, "src bigint, dst bigint")
     )
 
 

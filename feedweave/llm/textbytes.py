@@ -55,6 +55,11 @@ def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.flatnonzero(begin), np.flatnonzero(last) + 1
 
 
+def spans(start: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions start, start + 1, ... of each span, one span after another."""
+    return np.repeat(start - np.cumsum(lengths) + lengths, lengths) + np.arange(int(lengths.sum()))
+
+
 def owner(positions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The row number of the text that holds each byte position."""
     return np.searchsorted(offsets, positions, side="right") - 1
