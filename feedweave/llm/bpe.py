@@ -301,9 +301,9 @@ class Vocabulary:
         Chunks without special tokens or further white space are normalised and split
         in one call; the spaces between them tell which piece belongs to which.
         """
-        together, odd = " ".join(texts), []
-        if len(together.split()) != len(texts) or any(s in together for s in self.special):
-            odd = [i for i, t in enumerate(texts) if len(t.split()) != 1 or any(s in t for s in self.special)]
+        together = " ".join(texts)
+        special = [s for s in self.special if s in together]
+        odd = [i for i, t in enumerate(texts) if len(t.split()) != 1 or (special and any(s in t for s in special))]
         normal = self.library.normalizer.normalize_str if self.library.normalizer else str
         split, numbers = self.library.pre_tokenizer.pre_tokenize_str, {}
         plain = np.setdiff1d(np.arange(len(texts)), np.array(odd, np.int64))

@@ -86,7 +86,7 @@ def _shares(parts: int):
                 entry, value = np.where(times > 1, MANY, rows[first]), values[first]
                 part = ((value >> np.uint64(32)) * np.uint64(parts) >> np.uint64(31)).astype(np.int64)
                 bounds = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else np.zeros(0, np.int64)
-                stops = np.r_[bounds[1:], len(part)]
+                stops = np.r_[bounds[1:], len(part)][: len(bounds)]
                 out = [{"part": number % parts, "slice": name, "doc_ids": docs.column("doc_id").to_pylist(),
                         "sizes": sizes.tolist(), "sampled": counts[0].tolist(), "shared": counts[1].tolist(),
                         "first": keys[0].tolist(), "second": keys[1].tolist()}]
