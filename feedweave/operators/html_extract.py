@@ -58,6 +58,7 @@ class _ArticleParser(HTMLParser):
         self.done: dict[str, str] = {}
         self.title_href: str | None = None
         self.source_seen = False
+        self.met: set[str] = set()  # elements whose first match has come, with or without the attribute
         self.writer: str | None = None
         self.link: str | None = None
         self.tags: list[str] = []
@@ -84,11 +85,13 @@ class _ArticleParser(HTMLParser):
         if self._has(attrs, tag, self.r.tag):
             self.open[f"tag{len(self.tags)}:{depth}"] = _Capture(depth)
             self.tags.append("")
-        if tag == "a" and "title_h1" in self.open and self.title_href is None and a.get("href") is not None:
+        if tag == "a" and "title_h1" in self.open and "title_link" not in self.met:
+            self.met.add("title_link")
             self.title_href = a.get("href")
         if tag == "a" and "source" in self.open and "writer" not in self.open and self.writer is None:
             self.open["writer"] = _Capture(depth)
-        if self.link is None and self._has(attrs, tag, self.r.link) and a.get(self.r.link_attr) is not None:
+        if "link" not in self.met and self._has(attrs, tag, self.r.link):
+            self.met.add("link")
             self.link = a.get(self.r.link_attr)
 
     def handle_endtag(self, tag):

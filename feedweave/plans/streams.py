@@ -109,16 +109,12 @@ def stream_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_stream_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running per-symbol hourly price statistics; the newest update of each window wins."""
-    out = _run_outputs(spark, data_dir, "stat_messages", "quote_stream_hourly_stats",
-                       {"updates": sj.hourly_quote_stats}, output_mode="update")
-    return sj.read_batches(spark, f"{out}/updates", _empty(spark, sj.hourly_quote_stats).schema,
-                           latest_by=["symbol", "window_start"])
+    """Running per-symbol hourly price statistics: each micro-batch stores its part, and all parts merge."""
+    out = _run_outputs(spark, data_dir, "stat_messages", "quote_stream_hourly_stats", {"parts": sj.quote_stat_parts})
+    return sj.merge_quote_stats(sj.read_batches(spark, f"{out}/parts", _empty(spark, sj.quote_stat_parts).schema))
 
 
 def news_stream_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running news counts per category and hour; the newest update of each window wins."""
-    out = _run_outputs(spark, data_dir, "stat_messages", "news_stream_category_counts",
-                       {"updates": sj.hourly_category_counts}, output_mode="update")
-    return sj.read_batches(spark, f"{out}/updates", _empty(spark, sj.hourly_category_counts).schema,
-                           latest_by=["category", "window_start"])
+    """Running news counts per category and hour: each micro-batch stores its part, and all parts merge."""
+    out = _run_outputs(spark, data_dir, "stat_messages", "news_stream_category_counts", {"parts": sj.hourly_category_counts})
+    return sj.merge_category_counts(sj.read_batches(spark, f"{out}/parts", _empty(spark, sj.hourly_category_counts).schema))

@@ -44,14 +44,16 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Taken from `spark.checkpoint.dir` (or the context's checkpoint folder).  When
-    neither is set, a folder under the warehouse directory is used, which on a
-    cluster is shared storage as well.
+    neither is set, a local session uses a folder under the warehouse directory; on a
+    cluster that folder may not be shared, so an error is raised instead.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
     if not base:
         base = sc.getCheckpointDir()
     if not base:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         base = warehouse.rstrip("/") + "/_feedweave_work"
     if not sc.getCheckpointDir():

@@ -30,10 +30,14 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def scan_csv(spark: SparkSession, path: str, header: bool = True, sep: str = ",") -> DataFrame:
-    """A delimited file with a header; every column is read as text."""
+def scan_csv(spark: SparkSession, path: str, header: bool = True, sep: str = ",", quote: str = '"') -> DataFrame:
+    """A delimited file with a header; every column is read as text.
+
+    A quoted field may hold separators, and a doubled quote stands for one; an empty
+    `quote` reads quotes as plain text.
+    """
     return spark.read.csv(
-        path, header=header, sep=sep, inferSchema=False, quote="", escape="",
+        path, header=header, sep=sep, inferSchema=False, quote=quote, escape=quote,
         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
     )
 
