@@ -121,9 +121,15 @@ def directed_triangles(edges: DataFrame) -> DataFrame:
 
 
 def reciprocal_paths(edges: DataFrame) -> DataFrame:
-    """Two-hop paths u->v->w kept (with their multiplicity) when some edge w->v exists."""
-    back = edges.select(F.col("src").alias("w"), F.col("dst").alias("v")).distinct()
-    return two_hop_paths(edges).join(back, ["w", "v"], "left_semi").select("u", "v", "w")
+    """Two-hop paths u->v->w kept (with their multiplicity) when some edge w->v exists.
+
+    Only edges with a reverse edge can be a second step, so the others go before the
+    paths are built.
+    """
+    back = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")).distinct()
+    second = edges.join(back, ["src", "dst"], "left_semi").select(F.col("src").alias("v"), F.col("dst").alias("w"))
+    first = edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
+    return first.join(second, "v").filter(F.col("u") != F.col("w")).select("u", "v", "w")
 
 
 def canonical_triangles(edges: DataFrame) -> DataFrame:

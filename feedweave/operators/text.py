@@ -113,8 +113,8 @@ def tf_idf(tf: DataFrame, n_docs: int) -> DataFrame:
 
 
 def term_idf(terms: DataFrame, n_docs: int) -> DataFrame:
-    """(word, df, idf) for every vocabulary word; sentences are the documents."""
-    per_doc = terms.select("line_id", "pos", F.explode("terms").alias("word")).distinct()
+    """(word, df, idf) for every vocabulary word; sentences, one per row, are the documents."""
+    per_doc = terms.select(F.explode(F.array_distinct("terms")).alias("word"))
     return (
         per_doc.groupBy("word")
         .agg(F.count(F.lit(1)).alias("df"))
