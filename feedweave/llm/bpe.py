@@ -27,7 +27,7 @@ from feedweave.llm.textbytes import WHITE, SpanHashes, runs, slices, spans, text
 from feedweave.sources.tables import read_table
 
 NEVER = 1 << 40
-KEPT_WORDS = 3_000_000
+KEPT_WORDS = 1_000_000
 DECODED_ROWS = 500
 LONG_WORD = 500
 #: Byte-level vocabularies write each byte as one character below this code point.
