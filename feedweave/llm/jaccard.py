@@ -28,6 +28,8 @@ from feedweave.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 BLOCK_DOCS = 512
+#: Longer slices find more of the shared shingles without a shuffle.
+PACK_BYTES = 4 << 20
 MANY = np.uint32(0xFFFFFFFF)
 HALF = np.uint64(1 << 63)
 COUNTED = "doc_ids array<bigint>, sizes array<int>, sampled array<int>, shared array<int>, first array<bigint>, second array<bigint>"
@@ -67,7 +69,7 @@ def _shares(parts: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = 0
         for batch in batches:
-            for docs in slices(batch, "text"):
+            for docs in slices(batch, "text", PACK_BYTES):
                 name, number = f"{TaskContext.get().partitionId()}:{number}", number + 1
                 rows, values = shingle_sets(docs.column("text"))
                 n = docs.num_rows
@@ -159,7 +161,7 @@ def measure_sets(docs: DataFrame) -> DataFrame:
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's shingles."""
     for batch in batches:
-        for docs in slices(batch, "text"):
+        for docs in slices(batch, "text", PACK_BYTES):
             rows, values = shingle_sets(docs.column("text"))
             ends = np.searchsorted(rows, np.arange(docs.num_rows + 1))
             sets = [values[a:b].tobytes() for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
@@ -170,7 +172,7 @@ def _packs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBa
     """Runs of documents with a name, the sizes of their sets, their distinct shingles, and which of these each has."""
     number = 0
     for batch in batches:
-        for docs in slices(batch, "shingles"):
+        for docs in slices(batch, "shingles", PACK_BYTES):
             sets = [np.frombuffer(x, np.uint64) for x in docs.column("shingles").to_pylist()]
             values, which = np.unique(np.concatenate(sets), return_inverse=True)
             yield f"{TaskContext.get().partitionId()}:{number}", docs, np.array([*map(len, sets)]), values, which
