@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from feedweave.session import cut_lineage
+
 
 def out_degrees(edges: DataFrame) -> DataFrame:
     """(node, out_degree): edge rows leaving each source node."""
@@ -114,10 +116,52 @@ def two_hop_paths(edges: DataFrame) -> DataFrame:
     return a.join(b, "v").filter(F.col("u") != F.col("w")).select("u", "v", "w")
 
 
+def _corners(edges: DataFrame) -> DataFrame:
+    """(a, b, c, ab, ba, bc, cb, ca, ac): each set of three linked nodes once, with the edge rows each way.
+
+    Links point from the node with fewer neighbours to the one with more.  A node then
+    has few links going out, however many come in, and only those are paired.
+    """
+    pair = [F.least("src", "dst").alias("x"), F.greatest("src", "dst").alias("y")]
+    links = cut_lineage(
+        edges.filter(F.col("src") != F.col("dst"))
+        .groupBy(*pair)
+        .agg(F.count_if(F.col("src") < F.col("dst")).alias("xy"), F.count_if(F.col("src") > F.col("dst")).alias("yx"))
+    )
+    ends = links.select(F.explode(F.array("x", "y")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n"))
+    both = links.join(ends.select(F.col("node").alias("x"), F.col("n").alias("nx")), "x").join(
+        ends.select(F.col("node").alias("y"), F.col("n").alias("ny")), "y"
+    )
+    up = F.struct("nx", "x") < F.struct("ny", "y")
+    picked = [F.when(up, F.col(p)).otherwise(F.col(q)) for p, q in (("x", "y"), ("y", "x"), ("xy", "yx"), ("yx", "xy"))]
+    rank = F.when(up, F.col("ny")).otherwise(F.col("nx"))
+    out = cut_lineage(both.select(*[c.alias(n) for c, n in zip(picked, ("lo", "hi", "there", "back"), strict=True)], rank.alias("n")))
+    first = out.select(F.col("lo").alias("a"), F.col("hi").alias("b"), F.col("there").alias("ab"), F.col("back").alias("ba"), F.col("n").alias("nb"))
+    second = out.select(F.col("lo").alias("a"), F.col("hi").alias("c"), F.col("there").alias("ac"), F.col("back").alias("ca"), F.col("n").alias("nc"))
+    third = out.select(F.col("lo").alias("b"), F.col("hi").alias("c"), F.col("there").alias("bc"), F.col("back").alias("cb"))
+    wedges = first.join(second, "a").filter(F.struct("nb", "b") < F.struct("nc", "c"))
+    return wedges.join(third, ["b", "c"]).select("a", "b", "c", "ab", "ba", "bc", "cb", "ca", "ac")
+
+
 def directed_triangles(edges: DataFrame) -> DataFrame:
-    """Two-hop paths closed by every edge row w->u: each rotation, times duplicate edges."""
-    closing = edges.select(F.col("src").alias("w"), F.col("dst").alias("u"))
-    return two_hop_paths(edges).join(closing, ["w", "u"]).select("u", "v", "w")
+    """(u, v, w): closed paths u->v->w->u with u != w: each rotation, times duplicate edges.
+
+    Each triangle is found once and then written out.  A self-loop at u or w closes
+    a path too, together with a pair of edges between them.
+    """
+    around = [("a", "b", "c", "ab * bc * ca"), ("a", "c", "b", "ac * cb * ba")]
+    turns = [(*((x, y, z), (y, z, x), (z, x, y))[i], n) for x, y, z, n in around for i in range(3)]
+    rows = F.explode(F.array(*[F.struct(F.col(u).alias("u"), F.col(v).alias("v"), F.col(w).alias("w"), F.expr(n).alias("n")) for u, v, w, n in turns]))
+    triangles = _corners(edges).select(rows.alias("t")).select("t.*")
+    loops = edges.filter(F.col("src") == F.col("dst")).groupBy(F.col("src").alias("x")).agg(F.count(F.lit(1)).alias("loops"))
+    counted = edges.filter(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("there"))
+    back = counted.select(F.col("src").alias("dst"), F.col("dst").alias("src"), F.col("there").alias("back"))
+    mutual = counted.join(back, ["src", "dst"]).join(loops, F.col("src") == F.col("x"))
+    n = F.expr("loops * there * back").alias("n")
+    at_start = mutual.select(F.col("src").alias("u"), F.col("src").alias("v"), F.col("dst").alias("w"), n)
+    at_end = mutual.select(F.col("dst").alias("u"), F.col("src").alias("v"), F.col("src").alias("w"), n)
+    every = triangles.unionByName(at_start).unionByName(at_end).filter("n > 0")
+    return every.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "n"))).select("u", "v", "w")
 
 
 def reciprocal_paths(edges: DataFrame) -> DataFrame:
@@ -133,14 +177,35 @@ def reciprocal_paths(edges: DataFrame) -> DataFrame:
 
 
 def canonical_triangles(edges: DataFrame) -> DataFrame:
-    """Each directed 3-cycle u->v->w->u once, u being the smallest node.
+    """Each directed 3-cycle u->v->w->u of three nodes once, u being the smallest node."""
+    ways = F.array(F.expr("if(ab * bc * ca > 0, array(a, b, c), null)"), F.expr("if(ac * cb * ba > 0, array(a, c, b), null)"))
+    cycles = _corners(edges).select(F.explode(ways).alias("t")).filter("t is not null")
+    at = F.array_position("t", F.array_min("t")).cast("int") - 1
+    turned = cycles.withColumn("at", at)
+    return turned.select(*[F.get("t", (F.col("at") + i) % 3).alias(name) for i, name in enumerate("uvw")])
+
+
+def degree_ranking(edges: DataFrame) -> DataFrame:
+    """(by, rank, node, degree): every node ranked by out-, in- and total (inner) degree, ties by node.
 
-    Duplicate edges and self-loops are dropped first; orienting every path to
-    start at its smallest node means each cycle is built exactly once.
+    One distributed sort puts all rows in order; a row's rank is its place in its
+    partition plus the rows before that.  Only row counts per partition reach the driver.
     """
-    simple = edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-    first = simple.filter(F.col("src") < F.col("dst")).select(F.col("src").alias("u"), F.col("dst").alias("v"))
-    second = simple.select(F.col("src").alias("v"), F.col("dst").alias("w"))
-    paths = first.join(second, "v").filter(F.col("u") < F.col("w"))
-    closing = simple.select(F.col("src").alias("w"), F.col("dst").alias("u"))
-    return paths.join(closing, ["w", "u"], "left_semi").select("u", "v", "w")
+    tables = {"in": in_degrees(edges), "out": out_degrees(edges), "total": total_degrees(edges)}
+    rows = [t.select(F.lit(by).alias("by"), "node", F.col("degree" if by == "total" else f"{by}_degree").alias("degree")) for by, t in tables.items()]
+    ordered = cut_lineage(rows[0].unionByName(rows[1]).unionByName(rows[2]).orderBy("by", F.desc("degree"), "node"))
+    placed = cut_lineage(ordered.withColumn("_id", F.monotonically_increasing_id())).withColumn("_part", F.shiftright("_id", 33))
+    sizes = placed.groupBy("_part", "by").agg(F.count(F.lit(1)).alias("n"), F.min("_id").alias("first")).orderBy("by", "_part").collect()
+    starts, done, last = [], 0, None
+    for r in sizes:
+        done = done if r.by == last else 0
+        starts.append((r.by, r["_part"], 1 + done - r["first"]))
+        done, last = done + r.n, r.by
+    shift = edges.sparkSession.createDataFrame(starts, "by string, _part long, shift long")
+    return placed.join(F.broadcast(shift), ["by", "_part"]).select("by", (F.col("_id") + F.col("shift")).alias("rank"), "node", "degree")
+
+
+def in_degree_distribution(edges: DataFrame) -> DataFrame:
+    """(in_degree, n_nodes) for each in-degree that occurs, 0 for nodes that no edge enters."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("dst").alias("node"), F.lit(1).alias("n")), F.struct(F.col("src").alias("node"), F.lit(0).alias("n")))).alias("e"))
+    return ends.groupBy("e.node").agg(F.sum("e.n").alias("in_degree")).groupBy("in_degree").agg(F.count(F.lit(1)).alias("n_nodes"))

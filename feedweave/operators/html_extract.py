@@ -174,20 +174,25 @@ def extract_page(page_id: int, html: str, rules: ArticleRules = ArticleRules())
     }
 
 
-def _extract_batches(rules: ArticleRules):
+def _extract_batches(rules: ArticleRules, carry: list[str]):
     columns = [f.split()[0] for f in EXTRACT_SCHEMA.split(", ")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = [extract_page(int(i), h, rules) for i, h in zip(pdf["page_id"], pdf["html"])]
-            yield pd.DataFrame({c: [r.get(c) for r in rows] for c in columns}, columns=columns)
+            found = {c: [r.get(c) for r in rows] for c in columns}
+            yield pd.DataFrame(found | {c: pdf[c].to_numpy() for c in carry}, columns=[*columns, *carry])
 
     return run
 
 
-def extract_articles(pages: DataFrame, rules: ArticleRules = ArticleRules()) -> DataFrame:
-    """All pages parsed: article fields with reason null, or a reason for rejected pages."""
-    return pages.select("page_id", "html").mapInPandas(_extract_batches(rules), EXTRACT_SCHEMA)
+def extract_articles(pages: DataFrame, rules: ArticleRules = ArticleRules(), carry: tuple[str, ...] = ()) -> DataFrame:
+    """All pages parsed: article fields with reason null, or a reason for rejected pages.
+
+    Columns of the pages named in `carry` follow the fields unchanged.
+    """
+    schema = ", ".join([EXTRACT_SCHEMA, *[f"{c} {pages.schema[c].dataType.simpleString()}" for c in carry]])
+    return pages.select("page_id", "html", *carry).mapInPandas(_extract_batches(rules, list(carry)), schema)
 
 
 def filter_article_urls(pages: DataFrame, pattern: str = r"/news/[0-9]+/") -> DataFrame:
@@ -196,11 +201,14 @@ def filter_article_urls(pages: DataFrame, pattern: str = r"/news/[0-9]+/") -> Da
 
 
 def write_run_snapshots(articles: DataFrame, pages: DataFrame, path: str) -> None:
-    """Write extracted articles as one snapshot per crawl run, partitioned by run date and run."""
-    runs = pages.select("page_id", "fetched_at")
+    """`write_runs` for articles extracted without their pages' fetched_at."""
+    write_runs(articles.join(pages.select("page_id", "fetched_at"), "page_id"), path)
+
+
+def write_runs(articles: DataFrame, path: str) -> None:
+    """Write extracted articles as one snapshot per crawl run (fetched_at), partitioned by run date and run."""
     (
-        articles.join(runs, "page_id")
-        .withColumns(
+        articles.withColumns(
             {"run_date": F.to_date("fetched_at"), "run_id": F.date_format("fetched_at", "yyyy-MM-dd_HH-mm-ss")}
         )
         .drop("fetched_at")

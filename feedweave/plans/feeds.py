@@ -12,7 +12,7 @@ from feedweave.operators import html_extract as hx
 from feedweave.operators import news_analytics as na
 from feedweave.operators import publish as pub
 from feedweave.operators import quotes as qt
-from feedweave.session import cut_lineage, run_dir
+from feedweave.session import cut_lineage, read_back, run_dir
 from feedweave.sources.tables import read_table, spread
 from feedweave.sources.topics import news_events
 from feedweave.streaming import jobs as sj
@@ -58,9 +58,25 @@ def persian_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return art.normalize_fields(_articles(spark, data_dir)).select("snapshot", "code", "title", "text", "summary")
 
 
-def news_daily_merge(spark: SparkSession, data_dir: str, days: list[str] | None = None) -> DataFrame:
-    """Each day's snapshots merged without exact repeats (see `articles.write_daily_archive`)."""
-    return art.merge_daily(_articles(spark, data_dir), days)
+def news_daily_merge(
+    spark: SparkSession, data_dir: str, days: list[str] | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Each day's snapshots merged without exact repeats, read from the archive that this writes.
+
+    <out_dir>/archive is partitioned by year, month and day, and <out_dir>/merged tells
+    which snapshots went into each day.  A rerun replaces only the days it merges.
+    """
+    out_dir, rows = out_dir or run_dir(spark, "news_daily_merge"), _articles(spark, data_dir)
+    merged = art.merge_daily(rows, days)
+    art.write_daily_archive(merged, f"{out_dir}/archive")
+    snapshots = art.merged_snapshots(rows, days).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    snapshots.partitionBy("day").parquet(f"{out_dir}/merged")
+    return read_back(f"{out_dir}/archive", merged)
+
+
+def article_current_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One up-to-date row per article, with the number of versions it had."""
+    return art.current_versions(_articles(spark, data_dir))
 
 
 def article_category_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,15 +132,32 @@ def quote_number_typing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quote_freshness_filter(spark: SparkSession, data_dir: str, max_age: str = "1 hour") -> DataFrame:
-    """Quotes at most `max_age` older than their run's clock, with event time."""
-    fresh, _ = qt.freshness(_quotes(spark, data_dir), max_age)
-    return fresh.select(*qt.QUOTE_FIELDS, "run_at", "ts")
+def quote_freshness_filter(
+    spark: SparkSession, data_dir: str, max_age: str = "1 hour", out_dir: str | None = None
+) -> DataFrame:
+    """Quotes at most `max_age` older than their run's clock, with event time.
+
+    They are written to <out_dir>/snapshots, one per run, and read from there; rows with
+    an unreadable time go to <out_dir>/rejects with a reason.
+    """
+    out_dir = out_dir or run_dir(spark, "quote_freshness")
+    fresh, rejects = qt.freshness(_quotes(spark, data_dir), max_age)
+    fresh = fresh.select(*qt.QUOTE_FIELDS, "run_at", "ts")
+    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    qt.write_snapshots(fresh, f"{out_dir}/snapshots")
+    return read_back(f"{out_dir}/snapshots", fresh)
+
+
+def quote_daily_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct quote rows per run day, read from the archive by year, month and day that this writes."""
+    out_dir, merged = out_dir or run_dir(spark, "quote_daily_merge"), qt.merge_daily(_quotes(spark, data_dir))
+    qt.write_daily_archive(merged, f"{out_dir}/archive")
+    return read_back(f"{out_dir}/archive", merged)
 
 
-def quote_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct quote rows per run day (see `quotes.write_daily_archive`)."""
-    return qt.merge_daily(_quotes(spark, data_dir))
+def quote_symbol_daily_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First, last, lowest and highest rial price per symbol and day of event time."""
+    return qt.symbol_daily_ohlc(_quotes(spark, data_dir))
 
 
 def quote_daily_price_stats(spark: SparkSession, data_dir: str, max_age: str = "1 hour") -> DataFrame:
@@ -133,27 +166,37 @@ def quote_daily_price_stats(spark: SparkSession, data_dir: str, max_age: str = "
     return qt.daily_price_stats(fresh)
 
 
-def quote_poll_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Market-API polls unnested into raw quote rows."""
-    return qt.flatten_polls(read_table(spark, data_dir, "quote_polls"))
+def quote_poll_flatten(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Market-API polls unnested into raw quote rows; unreadable polls go to <out_dir>/rejects with a reason."""
+    polls = read_table(spark, data_dir, "quote_polls")
+    qt.unreadable_polls(polls).write.mode("overwrite").parquet(f"{out_dir or run_dir(spark, 'quote_polls')}/rejects")
+    return qt.flatten_polls(polls)
 
 
-def feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archived article and quote lines as raw topic messages (see `publish.publish`)."""
-    news = pub.news_messages(art.dedup_articles(_articles(spark, data_dir)))
-    quotes = pub.quote_messages(_quotes(spark, data_dir).select(*qt.QUOTE_FIELDS).distinct())
-    return news.unionByName(quotes)
+def feed_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct archived articles and quotes as messages of the raw topics, read from the folder they are written to.
+
+    A second call with the same `out_dir` publishes only rows that are new.
+    """
+    out_dir = out_dir or run_dir(spark, "feed_publish")
+    pub.publish_rows(_articles(spark, data_dir), "news", out_dir)
+    pub.publish_rows(_quotes(spark, data_dir), "crypto", out_dir)
+    return pub.published_messages(spark, out_dir).select("topic", "value")
 
 
-def news_page_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Article fields of crawled article pages; pages lacking a required element are left out.
+def news_page_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Article fields of crawled article pages that have every required element.
 
-    `html_extract.extract_articles` also returns the rejected pages with a
-    reason, and `html_extract.write_run_snapshots` writes one snapshot per run.
+    They are read from <out_dir>/snapshots, where each crawl run has its own; other
+    pages go to <out_dir>/rejects with a reason.
     """
+    out_dir = out_dir or run_dir(spark, "news_page_extract")
     pages = spread(hx.filter_article_urls(read_table(spark, data_dir, "crawl_pages")))
-    parsed = hx.extract_articles(pages)
-    return parsed.filter(F.col("reason").isNull()).drop("reason")
+    parsed = cut_lineage(hx.extract_articles(pages, carry=("fetched_at",)))
+    parsed.filter("reason is not null").select("page_id", "reason").write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    articles = parsed.filter("reason is null").drop("reason")
+    hx.write_runs(articles, f"{out_dir}/snapshots")
+    return read_back(f"{out_dir}/snapshots", articles.drop("fetched_at"))
 
 
 def _jalali_snapshot_name(ts) -> F.Column:
@@ -174,8 +217,8 @@ def news_feed_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     base = run_dir(spark, "news_feed")
     pages = read_table(spark, data_dir, "crawl_pages")
-    parsed = hx.extract_articles(hx.filter_article_urls(pages))
-    articles = parsed.filter(F.col("reason").isNull()).join(pages.select("page_id", "fetched_at"), "page_id")
+    parsed = hx.extract_articles(hx.filter_article_urls(pages), carry=("fetched_at",))
+    articles = parsed.filter(F.col("reason").isNull())
     rows = art.sanitize_fields(
         articles.select(
             _jalali_snapshot_name(F.col("fetched_at")).alias("snapshot"),
@@ -185,9 +228,10 @@ def news_feed_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = art.merge_daily(rows)
     art.write_daily_archive(merged, f"{base}/archive")
     archive = spark.read.parquet(f"{base}/archive")
-    lines = pub.news_messages(art.dedup_articles(archive), with_index=True)
+    pub.publish_rows(archive, "news", f"{base}/raw")
+    lines = pub.published_messages(spark, f"{base}/raw")
     events = sj.news_events_from_lines(lines.select("topic", F.lit(0).alias("kafka_partition"),
-                                                    F.col("index").alias("msg_offset"), "value"))
+                                                    F.col("row_index").alias("msg_offset"), "value"))
     stats = sj.fan_out(events, sj.NEWS_OUT_TOPICS).withColumns(
         {"kafka_partition": F.lit(0), "msg_offset": F.monotonically_increasing_id()}
     )
@@ -227,11 +271,8 @@ def quote_feed_end_to_end(
         {"year": F.year("polled_at"), "month": F.month("polled_at"), "day": F.dayofmonth("polled_at")}
     ).write.mode("overwrite").partitionBy("year", "month", "day").parquet(f"{base}/archive")
     archived = spark.read.parquet(f"{base}/archive")
-    lines = archived.select(
-        F.lit("crypto").alias("topic"),
-        F.concat_ws("\t", *[F.coalesce(F.col(c), F.lit("")) for c in qt.POLL_FIELDS]).alias("value"),
-    )
-    pub.publish(lines, f"{base}/topic")
+    quotes = archived.select(*[F.col(p).alias(q) for p, q in zip(qt.POLL_FIELDS, qt.QUOTE_FIELDS, strict=True)])
+    pub.publish_rows(quotes, "crypto", f"{base}/topic")
     in_range = na.filter_time_range(archived, start, end)
     return in_range.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n"),

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from feedweave.operators import graph as g
 from feedweave.operators import traversal as tr
-from feedweave.session import cut_lineage
-from feedweave.sources.edges import split_edges
+from feedweave.session import cut_lineage, read_back, run_dir
+from feedweave.sources.edges import split_edges, store_edges
 from feedweave.sources.tables import read_table, spread
 
 
@@ -17,9 +17,23 @@ def edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_edges(spread(read_table(spark, data_dir, "web_links")))[0]
 
 
-def web_edges_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed edge rows; header and comment rows are set aside."""
-    return edges(spark, data_dir)
+def web_edges_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed edge rows, read from <out_dir>/edges where they are stored by src; other rows go to <out_dir>/set_aside."""
+    out_dir = out_dir or run_dir(spark, "web_edges")
+    found, set_aside = split_edges(read_table(spark, data_dir, "web_links"))
+    set_aside.write.mode("overwrite").parquet(f"{out_dir}/set_aside")
+    store_edges(found, f"{out_dir}/edges", int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return read_back(f"{out_dir}/edges", found)
+
+
+def node_degree_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node ranked by out-, in- and total degree, highest first, ties by node."""
+    return g.degree_ranking(edges(spark, data_dir))
+
+
+def graph_in_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of nodes per in-degree, 0 included."""
+    return g.in_degree_distribution(edges(spark, data_dir))
 
 
 def out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:

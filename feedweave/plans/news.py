@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedweave.operators import news_analytics as na
 from feedweave.operators import search
-from feedweave.session import cut_lineage
+from feedweave.session import cut_lineage, read_back, run_dir
 from feedweave.sources import topics
 from feedweave.sources.tables import read_table, spread
 
@@ -26,9 +26,11 @@ def quote_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.quote_events(_messages(spark, data_dir))
 
 
-def stat_topic_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both statistics topics as one typed table tagged by feed."""
-    return topics.stat_topic_table(_messages(spark, data_dir))
+def stat_topic_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Both statistics topics as one typed table tagged by feed; <out_dir>/dropped counts the messages left out."""
+    messages = _messages(spark, data_dir)
+    topics.dropped_messages(messages).write.mode("overwrite").parquet(f"{out_dir or run_dir(spark, 'stat_topics')}/dropped")
+    return topics.stat_topic_table(messages)
 
 
 def news_category_counts(spark: SparkSession, data_dir: str, start=na.DEFAULT_START, end=na.DEFAULT_END) -> DataFrame:
@@ -106,9 +108,11 @@ def quote_price_stats(spark: SparkSession, data_dir: str, start=na.DEFAULT_START
 DEFAULT_SEARCH = "قیمت دلار"
 
 
-def news_term_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Term index over stored news documents (see `search.write_index` to persist it)."""
-    return search.term_index(news_events(spark, data_dir))
+def news_term_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Term index over stored news documents, read from <out_dir>/index where it is written sorted by term."""
+    path, index = f"{out_dir or run_dir(spark, 'news_terms')}/index", search.term_index(news_events(spark, data_dir))
+    search.write_index(index, path)
+    return read_back(path, index)
 
 
 def news_document_search(spark: SparkSession, data_dir: str, query: str = DEFAULT_SEARCH, k: int = 10) -> DataFrame:

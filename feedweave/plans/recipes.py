@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweave.operators import ml
-from feedweave.session import cut_lineage
+from feedweave.session import cut_lineage, run_dir
 from feedweave.sources.tables import read_table
 
 
@@ -18,9 +18,11 @@ def _selected(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.select_classes(_recipes(spark, data_dir))[0]
 
 
-def recipe_class_select(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recipes of the four time classes with seven float features (incomplete rows set aside)."""
-    return _selected(spark, data_dir)
+def recipe_class_select(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Recipes of the four time classes with seven float features; incomplete ones go to <out_dir>/rejects."""
+    kept, rejected = ml.select_classes(_recipes(spark, data_dir))
+    rejected.write.mode("overwrite").parquet(f"{out_dir or run_dir(spark, 'recipes')}/rejects")
+    return kept
 
 
 def recipe_class_relabel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streaming queries: each runs its stream over everything available in the
-topic table, into a fresh folder under the shared checkpoint folder, and
-returns the sink's final content as a DataFrame.
+topic table and returns the sink's final content as a DataFrame.  Sink and
+checkpoint lie in `out_dir`: a second call with the same folder goes on where the
+first one stopped.  Without it, a run starts anew under the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ def _empty(spark: SparkSession, build) -> DataFrame:
 
 
 def _run_outputs(spark: SparkSession, data_dir: str, table: str, job: str, outputs: dict, output_mode="append",
-                 prepare=None, stream_transform=None) -> str:
-    base = run_dir(spark, job)
+                 prepare=None, stream_transform=None, out_dir: str | None = None) -> str:
+    base = out_dir or run_dir(spark, job)
     stream = _source(spark, data_dir, table)
     if stream_transform is not None:
         stream = stream_transform(stream)
@@ -43,15 +44,15 @@ def _run_outputs(spark: SparkSession, data_dir: str, table: str, job: str, outpu
     return f"{base}/out"
 
 
-def feed_topic_route(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_topic_route(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw news and crypto messages routed to their branch."""
-    base = run_dir(spark, "feed_topic_route")
+    base = out_dir or run_dir(spark, "feed_topic_route")
     stream = sj.route_topics(_source(spark, data_dir, "feed_messages"))
     sj.run_available(stream, f"{base}/checkpoint", sink=f"{base}/out", partition_by=["route"])
     return spark.read.schema(stream.schema).parquet(f"{base}/out").select(*stream.columns)
 
 
-def _preprocess(spark: SparkSession, data_dir: str, job: str, check, events, topics: list[str]) -> DataFrame:
+def _preprocess(spark: SparkSession, data_dir: str, job: str, check, events, topics: list[str], out_dir: str | None) -> DataFrame:
     out = _run_outputs(
         spark,
         data_dir,
@@ -63,23 +64,24 @@ def _preprocess(spark: SparkSession, data_dir: str, job: str, check, events, top
             "rejects": sj.rejects_from_checked,
         },
         prepare=check,
+        out_dir=out_dir,
     )
     return sj.read_batches(spark, f"{out}/events", _empty(spark, lambda m: events(check(m))).schema)
 
 
-def news_stream_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_stream_preprocess(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Analysed news events from the raw 'news' topic (JSON copies go to two topics)."""
     return _preprocess(spark, data_dir, "news_stream_preprocess", sj.news_checked, sj.news_events_from_checked,
-                       sj.NEWS_OUT_TOPICS)
+                       sj.NEWS_OUT_TOPICS, out_dir)
 
 
-def quote_stream_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_stream_preprocess(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed quote events from the raw 'crypto' topic (JSON copies go to two topics)."""
     return _preprocess(spark, data_dir, "quote_stream_preprocess", sj.quote_checked, sj.quote_events_from_checked,
-                       sj.CRYPTO_OUT_TOPICS)
+                       sj.CRYPTO_OUT_TOPICS, out_dir)
 
 
-def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw messages the news and quote preprocessors could not read, with a reason."""
     out = _run_outputs(
         spark, data_dir, "feed_messages", "stream_rejects",
@@ -87,34 +89,35 @@ def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
             "news": lambda b: sj.rejects_from_checked(sj.news_checked(b)),
             "crypto": lambda b: sj.rejects_from_checked(sj.quote_checked(b)),
         },
+        out_dir=out_dir,
     )
     schema = _empty(spark, sj.all_rejects).schema
     return sj.read_batches(spark, f"{out}/news", schema).unionByName(sj.read_batches(spark, f"{out}/crypto", schema))
 
 
-def stream_persist_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_persist_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every statistics message appended to an append-only store partitioned by feed."""
-    base = run_dir(spark, "stream_persist_feeds")
+    base = out_dir or run_dir(spark, "stream_persist_feeds")
     stream = sj.persist_rows(_source(spark, data_dir, "stat_messages"))
     sj.run_available(stream, f"{base}/checkpoint", sink=f"{base}/store", partition_by=["feed"])
     return spark.read.schema(stream.schema).parquet(f"{base}/store").select(*stream.columns)
 
 
-def stream_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_replay_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw messages without replays of the same line on the same topic within a day."""
-    base = run_dir(spark, "stream_replay_dedup")
+    base = out_dir or run_dir(spark, "stream_replay_dedup")
     stream = sj.drop_replays_stream(_source(spark, data_dir, "feed_messages"))
     sj.run_available(stream, f"{base}/checkpoint", sink=f"{base}/out")
     return spark.read.schema(stream.schema).parquet(f"{base}/out").select(*stream.columns)
 
 
-def quote_stream_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_stream_hourly_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running per-symbol hourly price statistics: each micro-batch stores its part, and all parts merge."""
-    out = _run_outputs(spark, data_dir, "stat_messages", "quote_stream_hourly_stats", {"parts": sj.quote_stat_parts})
+    out = _run_outputs(spark, data_dir, "stat_messages", "quote_stream_hourly_stats", {"parts": sj.quote_stat_parts}, out_dir=out_dir)
     return sj.merge_quote_stats(sj.read_batches(spark, f"{out}/parts", _empty(spark, sj.quote_stat_parts).schema))
 
 
-def news_stream_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_stream_category_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running news counts per category and hour: each micro-batch stores its part, and all parts merge."""
-    out = _run_outputs(spark, data_dir, "stat_messages", "news_stream_category_counts", {"parts": sj.hourly_category_counts})
+    out = _run_outputs(spark, data_dir, "stat_messages", "news_stream_category_counts", {"parts": sj.hourly_category_counts}, out_dir=out_dir)
     return sj.merge_category_counts(sj.read_batches(spark, f"{out}/parts", _empty(spark, sj.hourly_category_counts).schema))

@@ -66,6 +66,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/feedweave/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def read_back(path: str, like: DataFrame) -> DataFrame:
+    """The table written at `path`, with the columns and types of the rows it was made from."""
+    return like.sparkSession.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise `df` in the reliable checkpoint folder and return it.
 

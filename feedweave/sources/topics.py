@@ -58,13 +58,27 @@ MESSAGE_SCHEMA = T.StructType(
 
 
 def is_json_object(value: Column) -> Column:
-    """True when `value` is a well-formed JSON object (not an array, scalar or junk)."""
-    return F.json_object_keys(value).isNotNull()
+    """True when `value` is one well-formed JSON object (not an array or scalar, and nothing after it)."""
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(value).isNotNull() & alone, F.lit(False))
 
 
 def iso_event_time(text: Column) -> Column:
-    """ISO date-time text -> zone-less timestamp; anything unreadable gives null."""
-    return text.try_cast(T.TimestampNTZType())
+    """ISO date-time text -> zone-less timestamp; anything else, a date or year alone too, gives null."""
+    return F.when(text.rlike(r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d"), text.try_cast(T.TimestampNTZType()))
+
+
+def _variants(schema: T.StructType) -> T.StructType:
+    """The schema with its text fields left untyped, so that a number or array isn't taken for text."""
+    return T.StructType([T.StructField(f.name, T.VariantType() if f.dataType == T.StringType() else f.dataType) for f in schema])
+
+
+def _field(name: str, schema: T.StructType) -> Column:
+    """A field of the parsed object `j`; null if it is missing or wrongly typed."""
+    value = F.col("j").getField(name)
+    if schema[name].dataType != T.StringType():
+        return value
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def _parsed(messages: DataFrame, topic: str, schema: T.StructType) -> DataFrame:
@@ -73,7 +87,7 @@ def _parsed(messages: DataFrame, topic: str, schema: T.StructType) -> DataFrame:
         .select(
             "kafka_partition",
             "msg_offset",
-            F.from_json("value", schema).alias("j"),
+            F.from_json("value", _variants(schema)).alias("j"),
         )
     )
 
@@ -87,8 +101,8 @@ def news_events(messages: DataFrame) -> DataFrame:
     return _parsed(messages, NEWS_STAT_TOPIC, NEWS_JSON_SCHEMA).select(
         "kafka_partition",
         "msg_offset",
-        iso_event_time(F.col("j").getField("@timestamp")).alias("ts"),
-        *[F.col("j").getField(c).alias(c) for c in NEWS_FIELDS],
+        iso_event_time(_field("@timestamp", NEWS_JSON_SCHEMA)).alias("ts"),
+        *[_field(c, NEWS_JSON_SCHEMA).alias(c) for c in NEWS_FIELDS],
     )
 
 
@@ -97,8 +111,8 @@ def quote_events(messages: DataFrame) -> DataFrame:
     return _parsed(messages, CRYPTO_STAT_TOPIC, CRYPTO_JSON_SCHEMA).select(
         "kafka_partition",
         "msg_offset",
-        iso_event_time(F.col("j").getField("@timestamp")).alias("ts"),
-        *[F.col("j").getField(c).alias(c) for c in CRYPTO_FIELDS],
+        iso_event_time(_field("@timestamp", CRYPTO_JSON_SCHEMA)).alias("ts"),
+        *[_field(c, CRYPTO_JSON_SCHEMA).alias(c) for c in CRYPTO_FIELDS],
     )
 
 
@@ -120,20 +134,26 @@ def stat_topic_table(messages: DataFrame) -> DataFrame:
             feed.alias("feed"),
             "kafka_partition",
             "msg_offset",
-            F.from_json("value", STAT_JSON_SCHEMA).alias("j"),
+            F.from_json("value", _variants(STAT_JSON_SCHEMA)).alias("j"),
         )
     )
     is_news = F.col("feed") == "news"
 
     def field(name: str, news: bool) -> Column:
-        value = F.col("j").getField(name)
+        value = _field(name, STAT_JSON_SCHEMA)
         return F.when(is_news if news else ~is_news, value).alias(name)
 
     return parsed.select(
         "feed",
         "kafka_partition",
         "msg_offset",
-        iso_event_time(F.col("j").getField("@timestamp")).alias("ts"),
+        iso_event_time(_field("@timestamp", STAT_JSON_SCHEMA)).alias("ts"),
         *[field(c, True) for c in NEWS_FIELDS],
         *[field(c, False) for c in CRYPTO_FIELDS],
     )
+
+
+def dropped_messages(messages: DataFrame) -> DataFrame:
+    """(topic, n): messages of the statistics topics that are no JSON object."""
+    stats = messages.filter(F.col("topic").isin(NEWS_STAT_TOPIC, CRYPTO_STAT_TOPIC))
+    return stats.filter(~is_json_object(F.col("value"))).groupBy("topic").agg(F.count(F.lit(1)).alias("n"))

@@ -15,9 +15,10 @@ from feedweave.operators import publish as pub
 from feedweave.operators import quotes as qt
 from feedweave.operators import search
 from feedweave.operators import text as tx
-from feedweave.plans import books, recipes
+from feedweave.plans import SQL_DIR, books, feeds, recipes
 from feedweave.sources.edges import split_edges, store_edges
 from feedweave.sources.tables import read_table
+from tests.oracle import assert_same
 
 
 def fresh(scratch, name):
@@ -50,11 +51,20 @@ def test_quote_archive_partitions(spark, scratch, sf001):
 
 def test_publish_twice_publishes_nothing_twice(spark, scratch, sf001):
     topic = fresh(scratch, "topic")
-    msgs = pub.news_messages(art.dedup_articles(read_table(spark, sf001, "article_rows")))
-    first = pub.publish(msgs, topic).count()
-    second = pub.publish(msgs, topic).count()
-    assert first == msgs.distinct().count() and second == 0
-    assert spark.read.parquet(topic).count() == first
+    first = feeds.feed_publish(spark, sf001, topic)
+    lines = first.withColumn("value", F.regexp_replace("value", r"^[0-9]+[,\t]", ""))
+    assert_same(lines, sf001, (SQL_DIR / "parts" / "published_lines.sql").read_text())
+    number = F.concat("topic", F.regexp_extract("value", r"^([0-9]+)[,\t]", 1))
+    n = first.count()
+    assert first.select(number).distinct().count() == n
+    assert feeds.feed_publish(spark, sf001, topic).count() == n
+
+
+def test_publish_keeps_rows_apart_that_give_the_same_line(spark, scratch):
+    topic = fresh(scratch, "topic")
+    rows = spark.createDataFrame([("1", None), ("1", ""), ("1", "")], "code string, title string")
+    pub.publish_rows(rows.select("code", "title", *[F.lit("x").alias(c) for c in art.ARTICLE_FIELDS[2:]]), "news", topic)
+    assert pub.published_messages(spark, topic).count() == 2
 
 
 def test_tfidf_features_written_and_model_reloads(spark, scratch, sf0001):
