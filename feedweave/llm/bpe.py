@@ -13,6 +13,7 @@ import heapq
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from feedweave.llm.textbytes import WHITE, SpanHashes, runs, slices, spans, text_bytes
+from feedweave.llm.textbytes import WHITE, SpanHashes, limit_batches, runs, slices, spans, text_bytes
 from feedweave.sources.tables import read_table
 
 NEVER = 1 << 40
@@ -364,23 +365,33 @@ def _vocabulary(shared: Broadcast) -> Vocabulary:
 
 
 class Tokens:
-    """Column functions for one tokenizer file, read by the driver and broadcast (a few MB, whatever the corpus)."""
+    """Encodes and decodes by one tokenizer file, read by the driver and broadcast (a few MB, whatever the corpus)."""
 
     def __init__(self, spark: SparkSession, path: str):
         with open(path, encoding="utf-8") as file:
             definition = file.read()
+        limit_batches(spark)
         self.shared = spark.sparkContext.broadcast((f"{path}:{hash(definition)}", definition))
 
-    def encode(self, text: str | Column) -> Column:
-        """Token ids of a text column, as the library gives them without added special tokens."""
-        shared = self.shared
+    def encode(self, docs: DataFrame, decoded: bool = False) -> DataFrame:
+        """The rows with token `ids` in place of `text`, as the library gives them without added special tokens.
+
+        With `decoded`, each row also has the text that its ids stand for.  Other columns
+        of these names are replaced.  Rows leave in small batches, however long the texts.
+        """
+        shared, types = self.shared, {"ids": "array<int>"} | ({"decoded": "string"} if decoded else {})
+        own = [c for c in docs.columns if c not in ("text", *types)]
 
-        @F.arrow_udf("array<int>")
-        def of(texts: pa.Array) -> pa.Array:
-            words, batch = _vocabulary(shared), pa.RecordBatch.from_arrays([texts], names=["text"])
-            return pa.concat_arrays([words.encode(x.column("text")) for x in slices(batch, "text")] or [pa.array([], pa.list_(pa.int32()))])
+        def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            words = _vocabulary(shared)
+            for batch in batches:
+                for rows in slices(batch, "text"):
+                    ids = words.encode(rows.column("text"))
+                    made = [ids, words.decode(ids)] if decoded else [ids]
+                    yield pa.RecordBatch.from_arrays([*map(rows.column, own), *made], names=[*own, *types])
 
-        return of(text)
+        schema = docs.select(*own, *[F.lit(None).cast(t).alias(c) for c, t in types.items()]).schema
+        return docs.select(*own, "text").mapInArrow(encoded, schema)
 
     def decode(self, ids: str | Column) -> Column:
         """Text of a column of token ids, special tokens included."""
@@ -396,8 +407,7 @@ class Tokens:
 
 def round_trip(docs: DataFrame, path: str) -> DataFrame:
     """(doc_id, ids, decoded) of each document's whole text; a null text has no ids and decodes to an empty one."""
-    tokens = Tokens(docs.sparkSession, path)
-    return docs.select("doc_id", tokens.encode("text").alias("ids")).withColumn("decoded", tokens.decode("ids"))
+    return Tokens(docs.sparkSession, path).encode(docs.select("doc_id", "text"), decoded=True)
 
 
 def document_tokens(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweave.llm.lookup import lookup_join
-from feedweave.llm.textbytes import BASE, LOWER, WHITE, SpanHashes, mix, owner, runs, slices, spans, text_bytes, windows
+from feedweave.llm.textbytes import BASE, LOWER, WHITE, SpanHashes, limit_batches, mix, owner, runs, slices, spans, text_bytes, windows
 from feedweave.operators.traversal import connected_components
 from feedweave.session import cut_lineage
 from feedweave.sources.tables import read_table
@@ -59,6 +59,17 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return rows[new], values[new]
 
 
+def _sets_by_slice(docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """`shingle_sets` of many texts, a slice at a time to save memory."""
+    rows, values, done = [], [], 0
+    for part in slices(docs, "text"):
+        row, value = shingle_sets(part.column("text"))
+        rows.append(row + done)
+        values.append(value)
+        done += part.num_rows
+    return np.concatenate(rows), np.concatenate(values)
+
+
 def _shares(parts: int):
     """Per slice of documents: a row of counts, and its sampled shingles dealt into hash ranges.
 
@@ -71,7 +82,7 @@ def _shares(parts: int):
         for batch in batches:
             for docs in slices(batch, "text", PACK_BYTES):
                 name, number = f"{TaskContext.get().partitionId()}:{number}", number + 1
-                rows, values = shingle_sets(docs.column("text"))
+                rows, values = _sets_by_slice(docs)
                 n = docs.num_rows
                 sizes = np.bincount(rows, minlength=n)
                 ends = np.r_[0, np.cumsum(sizes)]
@@ -162,7 +173,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's shingles."""
     for batch in batches:
         for docs in slices(batch, "text", PACK_BYTES):
-            rows, values = shingle_sets(docs.column("text"))
+            rows, values = _sets_by_slice(docs)
             ends = np.searchsorted(rows, np.arange(docs.num_rows + 1))
             sets = [values[a:b].tobytes() for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([docs.column("doc_id"), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
@@ -296,6 +307,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Ids should be unique; rows that share one are treated as copies of the document.
     A null id has a null component.
     """
+    limit_batches(docs.sparkSession)
     measured = cut_lineage(measure_sets(docs))
     classes = measured.filter("possible and doc_id is not null").groupBy("first", "second").agg(F.min("doc_id").alias("head"))
     classes = cut_lineage(classes)

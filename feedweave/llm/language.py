@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedweave.llm.lookup import lookup_join
-from feedweave.llm.textbytes import LOWER, count_by_text, slices, text_bytes
+from feedweave.llm.textbytes import LOWER, limit_batches, slices, text_bytes
 from feedweave.sources.tables import read_table
 
 BUCKETS = 1 << 14
@@ -119,6 +119,7 @@ def identify(docs: DataFrame, trust: float = 0.9, most_trigrams: int = 60, host_
     share one prior; a null declaration says nothing; of equal posteriors the first
     language by name wins.  Without any declared language everything is rejected.
     """
+    limit_batches(docs.sparkSession)
     model = train(docs)
     names, n = F.array(*map(F.lit, model.langs)), len(model.langs)
     if not n:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweave.llm.lookup import lookup_join
-from feedweave.llm.textbytes import SpanHashes, count_by_text, owner, runs, slices, text_bytes, windows, WHITE
+from feedweave.llm.textbytes import SpanHashes, count_by_text, limit_batches, owner, runs, slices, text_bytes, windows, WHITE
 from feedweave.session import cut_lineage
 from feedweave.sources.tables import read_table
 
@@ -115,6 +115,7 @@ def judge_quality(docs: DataFrame, spread: float = 3.0, least_docs: int = 100) -
     language and source (null values form groups of their own).  Rows aren't merged,
     so repeated rows are judged alike.  An empty table gives an empty result.
     """
+    limit_batches(docs.sparkSession)
     measured = cut_lineage(measure(docs))
     failed = "n_words < 10 or 100 * n_repeat_words > 20 * n_words"
     within = " and ".join(f"{e} <= limit_{m}" for m, (e, _) in MEASURES.items())

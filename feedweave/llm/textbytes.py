@@ -13,9 +13,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 #: Arrays over a slice take up to a hundred times its bytes, in every Python worker.
 SLICE_BYTES = 1 << 20
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 WHITE = np.zeros(256, bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -24,6 +26,15 @@ BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Let rows cross to Python in batches of about 4 MB from now on, unless the session has a limit of its own.
+
+    Spark's default of 64 MB takes several times that in each task, in the JVM and in Python.
+    """
+    if not spark.conf.get(BATCH_LIMIT, None):
+        spark.conf.set(BATCH_LIMIT, "4m")
+
+
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with at most `max_bytes` of text each (a longer text stands alone)."""
     size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
