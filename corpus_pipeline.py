@@ -39,9 +39,9 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the token ids of each text."""
+    """Replace each text by its token ids."""
     tokens = bpe.Tokens(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return docs.select("doc_id", "lang", "source", tokens.encode("text").alias("ids"))
+    return tokens.encode(docs.select("doc_id", "lang", "source", "text"))
 
 
 STAGES = [
