@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 #: Arrays over a slice take up to a hundred times its bytes, in every Python worker.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 WHITE = np.zeros(256, bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
@@ -36,13 +36,18 @@ def limit_batches(spark: SparkSession) -> None:
 
 
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with at most `max_bytes` of text each (a longer text stands alone)."""
+    """Cut a batch into runs of rows with at most `max_bytes` of text each (a longer text stands alone).
+
+    After a batch, freed memory goes back to the system, as Python workers live on between tasks.
+    """
     size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start, done = 0, 0
     while start < batch.num_rows:
         stop = max(start + 1, int(np.searchsorted(size, done + max_bytes, side="right")))
         yield batch.slice(start, stop - start)
         start, done = stop, int(size[stop - 1])
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
