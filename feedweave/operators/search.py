@@ -45,10 +45,12 @@ def query_terms(spark: SparkSession, query: str) -> list[str]:
 
 
 def search(index: DataFrame, n_docs: int, terms: list[str], k: int = 10) -> DataFrame:
-    """(rank, kafka_partition, msg_offset, score): the k best documents by summed TF-IDF."""
-    spark = index.sparkSession
-    q = spark.createDataFrame([(t,) for t in terms], "term string")
-    hits = index.join(F.broadcast(q), "term")
+    """(rank, kafka_partition, msg_offset, score): the k best documents by summed TF-IDF.
+
+    The filter on terms reaches the scan of a stored index, or the words of the
+    documents before they are shuffled.
+    """
+    hits = index.filter(F.col("term").isin(terms))
     df = hits.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log(F.lit(float(n_docs + 1)) / (F.col("df") + 1))
     scored = (

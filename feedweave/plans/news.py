@@ -115,12 +115,19 @@ def news_term_index(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return read_back(path, index)
 
 
-def news_document_search(spark: SparkSession, data_dir: str, query: str = DEFAULT_SEARCH, k: int = 10) -> DataFrame:
-    """The k best news documents for a text query by summed TF-IDF of its terms."""
+def news_document_search(
+    spark: SparkSession, data_dir: str, query: str = DEFAULT_SEARCH, k: int = 10, index_dir: str | None = None
+) -> DataFrame:
+    """The k best news documents for a text query by summed TF-IDF of its terms.
+
+    `index_dir` is a folder that `news_term_index` wrote to (its `out_dir`); without it,
+    the terms of the query are indexed anew.
+    """
     messages = _messages(spark, data_dir)
     docs = topics.news_events(messages)
     n_docs = docs.count()
-    ranked = cut_lineage(search.search(search.term_index(docs), n_docs, search.query_terms(spark, query), k))
+    index = spark.read.parquet(f"{index_dir}/index") if index_dir else search.term_index(docs)
+    ranked = cut_lineage(search.search(index, n_docs, search.query_terms(spark, query), k))
     # Only the k ranked messages are parsed again for their codes; the keys are
     # plain columns of the topic, so the semi-join runs before any JSON parsing.
     top = messages.join(F.broadcast(ranked.select(*search.DOC_KEYS)), search.DOC_KEYS, "left_semi")
