@@ -11,11 +11,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweave.llm.lookup import lookup_join
 from feedweave.llm.textbytes import LOWER, limit_batches, slices, text_bytes
+from feedweave.session import cut_lineage
 from feedweave.sources.tables import read_table
 
 BUCKETS = 1 << 14
@@ -100,14 +101,17 @@ def host_priors(scored: DataFrame, langs: int, strength: float) -> DataFrame:
     chance = F.transform(chance, lambda c: c / F.aggregate(chance, F.lit(0.0), lambda a, b: a + b))
     own = scored.filter("scores is not null").withColumn("chance", chance).groupBy("host")
     hosts = own.agg(*[F.sum(F.col("chance")[i]).alias(f"n{i}") for i in range(langs)])
-    suffix, every = Window.partitionBy("suffix"), Window.partitionBy()
-    hosts = hosts.withColumn("suffix", F.regexp_extract("host", r"\.([^.]+)$", 1))
+    hosts = cut_lineage(hosts.withColumn("suffix", F.regexp_extract("host", r"\.([^.]+)$", 1)))
+    suffixes = hosts.groupBy("suffix").agg(*[F.sum(f"n{i}").alias(f"s{i}") for i in range(langs)])
+    corpus = hosts.agg(*[F.coalesce(F.sum(f"n{i}"), F.lit(0.0)) for i in range(langs)]).first()
 
-    def share(level: Window | None, above: list[Column]) -> list[Column]:
-        n = [F.sum(f"n{i}").over(level) if level else F.col(f"n{i}") for i in range(langs)]
+    def share(n: list[Column], above: list[Column]) -> list[Column]:
         return [(c + strength * a) / (sum(n[1:], n[0]) + strength) for c, a in zip(n, above, strict=True)]
 
-    return hosts.select("host", F.array(*share(None, share(suffix, share(every, [F.lit(1 / langs)] * langs)))).alias("prior"))
+    every = share([F.lit(c) for c in corpus], [F.lit(1 / langs)] * langs)
+    shares = [share([F.col(f"{level}{i}") for i in range(langs)], every if level == "s" else [F.col("above")[i] for i in range(langs)]) for level in "sn"]
+    suffixes = suffixes.select("suffix", F.array(*shares[0]).alias("above"))
+    return lookup_join(hosts, suffixes, ["suffix"], "host").select("host", F.array(*shares[1]).alias("prior"))
 
 
 def identify(docs: DataFrame, trust: float = 0.9, most_trigrams: int = 60, host_strength: float = 20.0, least: float = 0.5) -> DataFrame:
