@@ -7,6 +7,8 @@ and its host's address suffix carry each language.
 
 from __future__ import annotations
 
+import html
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from feedweave.llm.lookup import lookup_join
 from feedweave.llm.textbytes import LOWER, limit_batches, slices, text_bytes
+from feedweave.llm.url_filter import url_host
 from feedweave.session import cut_lineage
 from feedweave.sources.tables import read_table
 
@@ -23,6 +26,9 @@ BUCKETS = 1 << 14
 #: Bytes that belong to letters: a-z and all of any character beyond ASCII.
 LETTER = np.zeros(256, bool)
 LETTER[97:123] = LETTER[128:] = True
+#: What a page doesn't show as text: scripts, styles, comments and tags.
+MARKUP = re.compile(r"(?is)<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[a-z/!?][^>]*>")
+DECLARED = r"(?i)<html\b[^>]*?\s(?:xml:)?lang\s*=\s*[\"']?\s*([a-z]+)"
 
 
 def trigram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -157,7 +163,33 @@ def identify_documents(docs: DataFrame) -> DataFrame:
     return identify(docs.withColumn("declared", F.col("lang")).withColumn("host", F.col("source"))).drop("declared", "host")
 
 
-def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every document, and whether it is kept."""
-    found = identify_documents(read_table(spark, data_dir, "documents"))
-    return found.select("doc_id", F.col("lang").alias("declared"), F.col("lang_found").alias("lang"), F.col("lang_posterior").alias("posterior"), F.col("lang_kept").alias("kept"))
+def page_text(page: str | Column) -> Column:
+    """The text that pages of HTML show, with entities decoded."""
+
+    @F.arrow_udf("string")
+    def of(pages: pa.Array) -> pa.Array:
+        return pa.array([None if p is None else html.unescape(MARKUP.sub(" ", p)) for p in pages.to_pylist()], pa.string())
+
+    return of(page)
+
+
+def identify_pages(pages: DataFrame) -> DataFrame:
+    """(page_id, declared, lang, posterior, kept) of every row of (page_id, url, html).
+
+    The html tag declares the language (`en-GB` counts as `en`), and the host is that
+    of the url, without user and port.
+    """
+    limit_batches(pages.sparkSession)
+    declared = F.lower(F.regexp_extract("html", DECLARED, 1))
+    host = F.regexp_replace(url_host(F.col("url")), r"^.*@|\.?(:\d*)?$", "")
+    docs = pages.select(
+        F.col("page_id").alias("doc_id"), page_text("html").alias("text"), F.nullif(declared, F.lit("")).alias("declared"), F.nullif(host, F.lit("")).alias("host")
+    )
+    return identify(docs).select(
+        F.col("doc_id").alias("page_id"), "declared", F.col("lang_found").alias("lang"), F.col("lang_posterior").alias("posterior"), F.col("lang_kept").alias("kept")
+    )
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page, and whether it is kept."""
+    return identify_pages(read_table(spark, data_dir, "pages"))
