@@ -15,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedweave.llm.textbytes import SpanHashes, slices, text_bytes
+from feedweave.llm.textbytes import SpanHashes, limit_batches, slices, text_bytes
 
 S, INNER = 9, 8
 K = S + INNER - 1
-ANCHORS = 64
+#: An anchor in a fingerprint: its hash, and its distance from the anchor before it (the first: from the start of the text).
+#: Of INNER places in a row at least one is chosen, so a byte holds the distance.
+ANCHOR = np.dtype([("hash", "<u4"), ("step", "u1")])
 
 
 def closed_syncmers(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -40,8 +42,8 @@ def closed_syncmers(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return at, (hashes.of(at, at + K) >> np.uint64(32)).astype(np.uint32)
 
 
-def fingerprints(texts: pa.Array) -> list[str]:
-    """Up to ANCHORS anchors of each text with the smallest hashes, as `hash@position` in hex.
+def fingerprints(texts: pa.Array) -> pa.Array:
+    """All anchors of each text in their order, as a run of ANCHOR records.
 
     A text that is too short for an anchor counts as one itself; a null or empty
     text has an empty fingerprint.
@@ -49,44 +51,67 @@ def fingerprints(texts: pa.Array) -> list[str]:
     data, offsets = text_bytes(texts)
     at, hashes = closed_syncmers(data, offsets)
     bounds = np.searchsorted(at, offsets)
-    whole = (SpanHashes(data).of(offsets[:-1], offsets[1:]) >> np.uint64(32)).tolist() if len(data) else []
-    out = []
-    for i in range(len(texts)):
-        if offsets[i] == offsets[i + 1]:
-            out.append("")
-        elif bounds[i] == bounds[i + 1]:
-            out.append(f"{whole[i]:08x}@0")
-        else:
-            key, first = np.unique(hashes[bounds[i] : bounds[i + 1]], return_index=True)
-            places = at[bounds[i] : bounds[i + 1]][first[:ANCHORS]] - offsets[i]
-            out.append(" ".join(f"{h:08x}@{p:x}" for h, p in zip(key[:ANCHORS].tolist(), places.tolist(), strict=True)))
+    short = np.flatnonzero((np.diff(bounds) == 0) & (np.diff(offsets) > 0))
+    if len(short):
+        whole = SpanHashes(data).of(offsets[short], offsets[short + 1]) >> np.uint64(32)
+        at, hashes = np.insert(at, bounds[short], offsets[short]), np.insert(hashes, bounds[short], whole.astype(np.uint32))
+        bounds = np.searchsorted(at, offsets)
+    first = bounds[:-1][np.diff(bounds) > 0]
+    anchors = np.empty(len(at), ANCHOR)
+    steps = np.diff(at, prepend=0)
+    steps[first] = at[first] - offsets[:-1][np.diff(bounds) > 0]
+    anchors["hash"], anchors["step"] = hashes, steps
+    ends = (bounds * ANCHOR.itemsize).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(anchors.tobytes())]).cast(pa.binary())
+
+
+def anchors_of(mark: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and byte positions of the anchors in a fingerprint."""
+    anchors = np.frombuffer(mark or b"", ANCHOR)
+    return anchors["hash"].copy(), np.cumsum(anchors["step"], dtype=np.int64)
+
+
+def numbered(hashes: np.ndarray) -> np.ndarray:
+    """Tell equal hashes apart by how many came before."""
+    order = np.argsort(hashes, kind="stable")
+    ranked = hashes[order]
+    start = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]]) if len(ranked) else np.zeros(0, np.int64)
+    out = np.empty(len(hashes), np.uint64)
+    out[order] = ranked.astype(np.uint64) << np.uint64(32) | (np.arange(len(ranked)) - np.repeat(start, np.diff(np.r_[start, len(ranked)]))).astype(np.uint64)
     return out
 
 
-def alike(one: str | None, other: str | None) -> float:
-    """Likeness of two fingerprints, from 0 to 1: an estimate of the share of text both have in the same order.
+def alike(one: bytes | None, other: bytes | None) -> float:
+    """Likeness of two fingerprints, from 0 to 1: the share of anchors that both have in the same order.
 
-    Of the smallest hashes of both together, it counts those that both have, in the
-    longest chain whose positions rise in either text.  Two empty ones are alike.
+    Equal beginnings and ends match as they are.  Between them, the n-th anchor with a
+    hash meets the n-th in the other text, and the longest chain that rises in both
+    counts.  Two empty ones are alike.
     """
     if one == other or not (one and other):
-        return float((one or "") == (other or ""))
-    a, b = (dict((int(h, 16), int(p, 16)) for h, p in (x.split("@") for x in text.split(" "))) for text in (one, other))
-    union = sorted(a.keys() | b.keys())[:ANCHORS]
+        return float((one or b"") == (other or b""))
+    a, b = anchors_of(one)[0], anchors_of(other)[0]
+    total, same = len(a) + len(b), 0
+    for _ in range(2):
+        n = min(len(a), len(b))
+        differ = a[:n] != b[:n]
+        k = int(differ.argmax()) if differ.any() else n
+        same, a, b = same + k, a[k:][::-1], b[k:][::-1]
+    _, left, right = np.intersect1d(numbered(a), numbered(b), assume_unique=True, return_indices=True)
     chain: list[int] = []
-    for _, place in sorted((a[h], b[h]) for h in union if h in a and h in b):
+    for place in right[np.argsort(left)].tolist():
         i = bisect_left(chain, place)
         chain[i : i + 1] = [place]
-    return 2 * len(chain) / (len(union) + len(chain))
+    return 2 * (same + len(chain)) / total
 
 
 def fingerprint(text: str | Column) -> Column:
     """Fingerprint column of a text column."""
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("binary")
     def of(texts: pa.Array) -> pa.Array:
         batch = pa.RecordBatch.from_arrays([texts], names=["text"])
-        return pa.array([x for rows in slices(batch, "text") for x in fingerprints(rows.column("text"))], pa.string())
+        return pa.concat_arrays([pa.array([], pa.binary()), *(fingerprints(rows.column("text")) for rows in slices(batch, "text"))])
 
     return of(text)
 
@@ -96,7 +121,7 @@ def likeness(one: str | Column, other: str | Column) -> Column:
 
     @F.arrow_udf("double")
     def of(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array(map(alike, left.to_pylist(), right.to_pylist()), pa.float64())
+        return pa.array((alike(a.as_py(), b.as_py()) for a, b in zip(left, right, strict=True)), pa.float64())
 
     return of(one, other)
 
@@ -107,6 +132,7 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     Takes (doc_id, text, edited, next_text).  Rows stand alone: repeated rows give
     repeated results, and null texts count as empty.
     """
+    limit_batches(docs.sparkSession)
     marks = docs.select(
         "doc_id",
         F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"),
