@@ -107,6 +107,29 @@ class SpanHashes:
         return mix((self.sums[end] - self.sums[start]) * self.down[start])
 
 
+def word_hashes(data: np.ndarray, offsets: np.ndarray, piece: int = 1 << 20) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of every word, worked out a piece of the buffer at a time.
+
+    Pieces end at white space or at the end of a text, so a very long text takes no
+    more memory per byte than a short one; only a word longer than a piece stays whole.
+    """
+    found, at = [], 0
+    while at < len(data):
+        stop = min(len(data), at + piece)
+        while stop < len(data) and not (WHITE[data[stop]] or offsets[np.searchsorted(offsets, stop)] == stop):
+            ahead = np.flatnonzero(WHITE[data[stop : stop + piece]])[:1]
+            edge = int(offsets[np.searchsorted(offsets, stop)])
+            stop = min(edge, stop + (int(ahead[0]) if len(ahead) else piece))
+        part = data[at:stop]
+        start, end = runs(~WHITE[part], offsets[(offsets > at) & (offsets < stop)] - at)
+        found.append((start + at, end + at, SpanHashes(part).of(start, end)))
+        at = stop
+    if not found:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    start, end, hashes = (np.concatenate(x) for x in zip(*found, strict=True))
+    return start, end, hashes
+
+
 def count_by_text(marks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """How many marked bytes each text has."""
     total = np.zeros(len(marks) + 1, np.int64)
