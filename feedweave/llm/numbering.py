@@ -15,9 +15,11 @@ def number_rows(rows: DataFrame, group: list[str], order: list[str]) -> DataFram
 
     Rows are dealt into sorted ranges and numbered within each.  Only one count per
     range and group is summed up over the ranges before.  The order of equal rows is
-    open, but stays the same once the result is made.
+    open, but stays the same once the result is made.  Without group and order the rows
+    keep their partitions.
     """
-    ranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    keys = [*group, *order]
+    ranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys) if keys else rows
     ranged = cut_lineage(ranged.withColumn("_range", F.spark_partition_id()).withColumn("_at", F.monotonically_increasing_id()))
     names = [f"_{c}" for c in group]
     counts = ranged.groupBy("_range", *group).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
