@@ -92,7 +92,6 @@ def whiten(vectors: DataFrame, column: str, components: int = 32) -> DataFrame:
     k = project.shape[1]
     small = spark.sparkContext.parallelize([((0, 0), Matrices.dense(d, k, project.ravel(order="F").tolist()))])
     white = matrix.multiply(BlockMatrix(small, d, k))
-    white = BlockMatrix(white._java_matrix_wrapper._java_model, matrix.rowsPerBlock, k)
     real = explained > 0
     error = float(np.abs(scatter(white) / n - np.eye(k))[np.ix_(real, real)].max(initial=0))
 
