@@ -69,16 +69,24 @@ class TextModel:
         return [s if k else None for s, k in zip(scores.tolist(), n.tolist(), strict=True)]
 
 
-def train(docs: DataFrame, docs_per_lang: int = 2000) -> TextModel:
+def train(docs: DataFrame, docs_per_lang: int = 2000, least_docs: int = 10, least_share: float = 0.005) -> TextModel:
     """Fit trigram counts to documents with a declared language: at most about `docs_per_lang` of each,
-    chosen by the hash of their id.  Only languages x buckets counts reach the driver."""
+    chosen by the hash of their id.
+
+    Declarations that fewer than `least_docs` documents make, or a smaller share than
+    `least_share` of those with one, are no languages: markup is full of misspelt and
+    made-up values.  So there are 200 languages at most, and only languages x buckets
+    counts reach the driver.
+    """
     labelled = docs.filter("declared is not null and text is not null")
-    shares = labelled.groupBy("declared").agg((F.lit(docs_per_lang) / F.count(F.lit(1))).alias("share")).collect()
+    counts = cut_lineage(labelled.groupBy("declared").agg(F.count(F.lit(1)).alias("n")))
+    least = max(least_docs, least_share * (counts.agg(F.sum("n")).first()[0] or 0))
+    shares = counts.filter(F.col("n") >= least).select("declared", (F.lit(docs_per_lang) / F.col("n")).alias("share")).collect()
     langs = sorted(r.declared for r in shares)
     if not langs:
         return TextModel([], np.zeros((0, BUCKETS)))
     share = F.create_map(*[F.lit(x) for r in shares for x in r])
-    drawn = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share[F.col("declared")] * (1 << 20))
+    drawn = labelled.filter(F.col("declared").isin([r.declared for r in shares])).filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share[F.col("declared")] * (1 << 20))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(langs), BUCKETS), np.int64)
@@ -141,11 +149,10 @@ def identify(docs: DataFrame, trust: float = 0.9, most_trigrams: int = 60, host_
         return pa.array([s for rows in slices(batch, "text") for s in model.score(rows.column("text"), most_trigrams)], pa.list_(pa.float64()))
 
     priors = host_priors(docs.select("host", scores("text").alias("scores")), n, host_strength)
-    told = F.when(F.col("declared").isNull(), 0.0)
-    weighed = F.array(*[
-        F.col("scores")[i] + F.log(F.coalesce(F.col("prior")[i], F.lit(1 / n))) + told.when(F.col("declared") == lang, float(np.log(trust))).otherwise(float(np.log((1 - trust) / max(1, n - 1) + 1e-9)))
-        for i, lang in enumerate(model.langs)
-    ])
+    right, wrong = float(np.log(trust)), float(np.log((1 - trust) / max(1, n - 1) + 1e-9))
+    told = F.transform(names, lambda name: F.when(F.col("declared").isNull(), 0.0).when(F.col("declared") == name, right).otherwise(wrong))
+    prior = F.coalesce("prior", F.array_repeat(F.lit(1 / n), n))
+    weighed = F.zip_with(F.zip_with("scores", prior, lambda s, p: s + F.log(p)), told, lambda a, b: a + b)
     best = F.array_max("weighed")
     posterior = 1 / F.aggregate("weighed", F.lit(0.0), lambda a, w: a + F.exp(w - best))
     return (
@@ -158,9 +165,13 @@ def identify(docs: DataFrame, trust: float = 0.9, most_trigrams: int = 60, host_
     )
 
 
-def identify_documents(docs: DataFrame) -> DataFrame:
-    """`identify` for a table of documents: the declared language is `lang`, and the source stands for the host."""
-    return identify(docs.withColumn("declared", F.col("lang")).withColumn("host", F.col("source"))).drop("declared", "host")
+def known_documents(docs: DataFrame) -> DataFrame:
+    """The documents that `identify` keeps, with `lang` set to the language found; other columns stay as they are.
+
+    The declared language is `lang`, and the source stands for the host.
+    """
+    judged = identify(docs.select("doc_id", "text", F.col("lang").alias("declared"), F.col("source").alias("host"), F.struct(*docs.columns).alias("_row")))
+    return judged.filter("lang_kept").select(*[F.col("lang_found").alias(c) if c == "lang" else F.col("_row")[c].alias(c) for c in docs.columns])
 
 
 def page_text(page: str | Column) -> Column:

@@ -48,14 +48,15 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), cap: int = 3
     small source far off its target; so each source uses the one of `draws` seeds
     whose total comes nearest.
 
-    Null and empty texts have size 0; null sources form one source; rows with equal
+    Null and empty texts have size 0, and so have the targets of sources that hold no
+    others; null sources form one source; rows with equal
     ids draw alike; no document is taken more than `cap` times.
     """
     own = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
     sizes = cut_lineage(docs.select("doc_id", "source", size))
     targets = cut_lineage(source_targets(sizes, weights, cap))
-    rate = F.coalesce(F.col("target") / F.col("source_size"), F.lit(0.0))
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
 
     def copies(seed: int | Column) -> Column:
         return F.least(F.floor(rate) + (_uniform("doc_id", seed) < rate - F.floor(rate)).cast("long"), F.lit(cap))
@@ -75,9 +76,13 @@ def _uniform(key: str, seed: int | Column) -> Column:
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
-    """The mixed corpus: each document as often as `plan_mix` takes it, with its own columns."""
+    """The mixed corpus: each document as often as `plan_mix` takes it, with all its columns as they were.
+
+    Documents of size 0 are taken like others of their source, and not at all if the whole source has size 0.
+    """
     repeat = F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))
-    return plan_mix(docs, **options).withColumn("_copy", repeat).select(*docs.columns)
+    planned = plan_mix(docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("_row")), **options)
+    return planned.select("_row", repeat.alias("_copy")).select("_row.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

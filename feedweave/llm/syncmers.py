@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feedweave.llm.textbytes import SpanHashes, limit_batches, slices, text_bytes
 
-S, INNER = 9, 8
+S, INNER = 9, 32
 K = S + INNER - 1
 #: An anchor in a fingerprint: its hash, and its distance from the anchor before it (the first: from the start of the text).
 #: Of INNER places in a row at least one is chosen, so a byte holds the distance.
@@ -129,7 +129,7 @@ def likeness(one: str | Column, other: str | Column) -> Column:
 def compare_versions(docs: DataFrame) -> DataFrame:
     """Fingerprint each text, its edited version and the text that follows it, and compare them.
 
-    Takes (doc_id, text, edited, next_text).  Rows stand alone: repeated rows give
+    Takes (doc_id, text, edited, next_text).  Fingerprints are given as base64 text.  Rows stand alone: repeated rows give
     repeated results, and null texts count as empty.
     """
     limit_batches(docs.sparkSession)
@@ -142,7 +142,7 @@ def compare_versions(docs: DataFrame) -> DataFrame:
         fingerprint("next_text").alias("next_fingerprint"),
     )
     return marks.select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        "doc_id", "n_chars", "edited_sha256", F.base64("fingerprint").alias("fingerprint"), F.base64("edited_fingerprint").alias("edited_fingerprint"),
         likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         likeness("fingerprint", "next_fingerprint").alias("near_next"),
     )
