@@ -19,8 +19,7 @@ from feedweave.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no known language; `lang` becomes the language found."""
-    found = language.identify_documents(docs).filter("lang_kept").withColumn("lang", F.col("lang_found"))
-    return found.select(*docs.columns)
+    return language.known_documents(docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,9 +38,9 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace each text by its token ids."""
+    """Replace each text by its token `ids`; the other columns stay."""
     tokens = bpe.Tokens(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return tokens.encode(docs.select("doc_id", "lang", "source", "text"))
+    return tokens.encode(docs)
 
 
 STAGES = [
