@@ -24,11 +24,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from feedweave.llm.textbytes import WHITE, SpanHashes, limit_batches, runs, slices, spans, text_bytes
+from feedweave.llm.textbytes import WHITE, SpanHashes, limit_batches, return_memory, runs, slices, spans, text_bytes
 from feedweave.sources.tables import read_table
 
 NEVER = 1 << 40
-KEPT_WORDS = 1_000_000
+#: What the store of known words may take in a Python worker before it starts anew.
+KEPT_BYTES = 16 << 20
 DECODED_ROWS = 500
 LONG_WORD = 500
 #: Byte-level vocabularies write each byte as one character below this code point.
@@ -70,6 +71,10 @@ class Known:
         self.keys, self.starts, self.lengths = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
         self.values = np.zeros(0, np.int32)
 
+    @property
+    def nbytes(self) -> int:
+        return sum(a.nbytes for a in (self.keys, self.starts, self.lengths, self.values))
+
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place of each key, and whether it is there."""
         at = np.searchsorted(self.keys, keys)
@@ -98,7 +103,7 @@ class Vocabulary:
         model = spec["model"]
         if model["type"] != "BPE" or not model["end_of_word_suffix"] or spec["decoder"] or model.get("continuing_subword_prefix"):
             raise ValueError("the file must hold a BPE model with a word-end suffix and no decoder")
-        self.definition, self.suffix, self.ids = definition, model["end_of_word_suffix"], model["vocab"]
+        self.suffix, self.ids = model["end_of_word_suffix"], model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         left, right = (np.array([self.ids[p[i]] for p in pairs], np.int64) for i in (0, 1))
@@ -112,7 +117,6 @@ class Vocabulary:
         keys = left * self.size + right
         by_key = np.argsort(keys, kind="stable")
         self.keys, self.key_ranks = keys[by_key], order[by_key]
-        self.merges = {(a, b): (r, m) for r, (a, b, m) in enumerate(zip(left.tolist(), right.tolist(), made.tolist(), strict=True))}
         # A token that merging would never build can't be proposed.
         whole = self.compatible(left, right, order) & (self.rank[made] == order)
         real = np.ones(self.size, bool)
@@ -121,6 +125,8 @@ class Vocabulary:
         self.plain, self.final = self._letters()
         self.edges, self.children, self.token_at = self._tree([(t, i) for t, i in self.ids.items() if real[i]])
         self.known = Known()
+        # The library only normalises and splits; the same vocabulary in its model would take as much memory again.
+        self.library = Tokenizer.from_str(json.dumps(spec | {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}))
 
     def _letters(self) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of single characters, inside a word and at its end."""
@@ -150,8 +156,10 @@ class Vocabulary:
         return keys[order], children[order], np.array(at, np.int64)
 
     @cached_property
-    def library(self) -> Tokenizer:
-        return Tokenizer.from_str(self.definition)
+    def merges(self) -> dict[tuple[int, int], tuple[int, int]]:
+        """Rank and result of each merge, for words merged one by one."""
+        pairs = zip((self.keys // self.size).tolist(), (self.keys % self.size).tolist(), strict=True)
+        return dict(zip(pairs, zip(self.key_ranks.tolist(), self.made[self.key_ranks].tolist(), strict=True), strict=True))
 
     @cached_property
     def strings(self) -> pa.Array:
@@ -333,7 +341,7 @@ class Vocabulary:
         data, offsets = text_bytes(texts)
         start, end = runs(~WHITE[data], offsets)
         keys, first, word = np.unique(SpanHashes(data).of(start, end), return_index=True, return_inverse=True)
-        if len(self.known.keys) > KEPT_WORDS:
+        if self.known.nbytes > KEPT_BYTES:
             self.known = Known()
         new = np.flatnonzero(~self.known.find(keys)[1])
         if len(new):
@@ -361,6 +369,7 @@ def _vocabulary(shared: Broadcast) -> Vocabulary:
     name, definition = shared.value
     if name not in _loaded:
         _loaded[name] = Vocabulary(definition)
+        return_memory()
     return _loaded[name]
 
 
@@ -389,6 +398,8 @@ class Tokens:
                     ids = words.encode(rows.column("text"))
                     made = [ids, words.decode(ids)] if decoded else [ids]
                     yield pa.RecordBatch.from_arrays([*map(rows.column, own), *made], names=[*own, *types])
+            words.known = Known()
+            return_memory()
 
         schema = docs.select(*own, *[F.lit(None).cast(t).alias(c) for c, t in types.items()]).schema
         return docs.select(*own, "text").mapInArrow(encoded, schema)

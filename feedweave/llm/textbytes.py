@@ -8,6 +8,7 @@ form feed and carriage return; a word is a run of anything else.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,10 +36,19 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_LIMIT, "4m")
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system, as idle Python workers keep theirs between tasks."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with at most `max_bytes` of text each (a longer text stands alone).
 
-    After a batch, freed memory goes back to the system, as Python workers live on between tasks.
+    After a batch, freed memory goes back to the system.
     """
     size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start, done = 0, 0
@@ -46,8 +56,7 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) ->
         stop = max(start + 1, int(np.searchsorted(size, done + max_bytes, side="right")))
         yield batch.slice(start, stop - start)
         start, done = stop, int(size[stop - 1])
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
+    return_memory()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
