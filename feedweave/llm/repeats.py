@@ -14,7 +14,8 @@ search seeds and extends:
 
 Both comparisons count hashes and send back the ones that occur once, with their only
 place.  A passage shared by a third of the corpus is thus summed up before any shuffle
-and never gathers in one task, and no pairs of documents are made.
+and never gathers in one task, and no pairs of documents are made.  Of equal texts only
+the first is extended, on behalf of all.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from feedweave.sources.tables import read_table
 
 WINDOW = 35
 ANCHOR_WORDS = 10
-PLACES = "hash long, row long, at int"
+PLACES = "hash long, row long, at int, times long"
 
 
 def anchors(hashes: np.ndarray, width: int, reach: int) -> np.ndarray:
@@ -66,16 +67,17 @@ class Windows:
         self.anchor = anchors(self.hashes, width, window - width + 1)[self.at] if len(self.at) else self.at
         self.width = width
 
-    def places(self, rows: np.ndarray, texts: np.ndarray, words: np.ndarray, width: int) -> pa.RecordBatch:
-        """Hash, row and place in its text of some runs of `width` words."""
+    def places(self, rows: np.ndarray, texts: np.ndarray, words: np.ndarray, width: int, copies: np.ndarray) -> pa.RecordBatch:
+        """Hash, row, place in its text and number of copies of some runs of `width` words."""
         hashes = SpanHashes(self.hashes).of(words, words + width)
         at = (words - self.first_word[texts]).astype(np.int32)
-        return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(rows[texts]), pa.array(at)], names=["hash", "row", "at"])
+        columns = [hashes.view(np.int64), rows[texts], at, copies[texts]]
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["hash", "row", "at", "times"])
 
     def seeds(self, rows: np.ndarray) -> pa.RecordBatch:
         """Every anchor once."""
         new = np.flatnonzero(np.r_[True, self.anchor[1:] != self.anchor[:-1]]) if len(self.anchor) else self.anchor
-        return self.places(rows, self.text[new], self.anchor[new], self.width)
+        return self.places(rows, self.text[new], self.anchor[new], self.width, np.ones(len(rows), np.int64))
 
     def lone(self, lists: pa.Array) -> np.ndarray:
         """Word numbers of the places that each text's list names."""
@@ -86,14 +88,15 @@ class Windows:
         """Which windows have an anchor that occurs again."""
         return ~np.isin(self.anchor, self.lone(lone_anchors))
 
-    def extended(self, rows: np.ndarray, lone_anchors: pa.Array) -> pa.RecordBatch:
-        """The windows around anchors that occur again."""
-        again = self.seeded(lone_anchors)
-        return self.places(rows, self.text[again], self.at[again], self.window)
+    def extended(self, rows: np.ndarray, copies: np.ndarray, lone_anchors: pa.Array) -> pa.RecordBatch:
+        """The windows around anchors that occur again; none for texts that another row stands for."""
+        again = self.seeded(lone_anchors) & (copies[self.text] > 0)
+        return self.places(rows, self.text[again], self.at[again], self.window, copies)
 
-    def kept(self, lone_anchors: pa.Array, lone_windows: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    def kept(self, copies: np.ndarray, lone_anchors: pa.Array, lone_windows: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Each text's words outside repeated windows, joined by one space, and how many were removed."""
-        repeated = self.at[self.seeded(lone_anchors) & ~np.isin(self.at, self.lone(lone_windows))]
+        again = self.seeded(lone_anchors) & ~np.isin(self.at, self.lone(lone_windows))
+        repeated = self.at[again | (copies[self.text] != 1)]
         edges = np.zeros(len(self.start) + 1, np.int32)
         edges[repeated] += 1
         edges[repeated + self.window] -= 1
@@ -115,21 +118,22 @@ class Windows:
 
 def _once(places: DataFrame, name: str) -> DataFrame:
     """(row, name): the places in each text whose hash occurs nowhere else."""
-    single = places.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.max("row").alias("row"), F.max("at").alias("at")).filter("n = 1")
-    return cut_lineage(single.groupBy("row").agg(F.collect_list("at").alias(name)))
+    single = places.groupBy("hash").agg(F.sum("times").alias("n"), F.max("row").alias("row"), F.max("at").alias("at")).filter("n = 1")
+    return single.groupBy("row").agg(F.collect_list("at").alias(name))
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """(row, doc, packed): numbered rows with their texts compressed, as these travel more than once."""
+    """(row, doc, digest, packed): numbered rows with their texts compressed, as these travel more than once."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = zstandard.ZstdCompressor(level=1)
         for batch in batches:
-            texts = pa.array([tool.compress((t or "").encode()) for t in batch.column("text").to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc"), texts], names=["row", "doc", "packed"])
+            texts = pa.array([tool.compress(t.encode()) for t in batch.column("text").to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([*map(batch.column, ["row", "doc", "digest"]), texts], names=["row", "doc", "digest", "packed"])
 
     own = F.struct(*[c for c in docs.columns if c != "text"]) if len(docs.columns) > 1 else F.struct(F.lit(None).alias("none"))
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), own.alias("doc"), F.col("text").cast("string").alias("text"))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), own.alias("doc"), F.unhex(F.md5(text)).alias("digest"), text.alias("text"))
     schema = numbered.withColumn("packed", F.lit(b"")).drop("text").schema
     folder = run_dir(docs.sparkSession, "repeats")
     numbered.mapInArrow(pack, schema).write.parquet(folder)
@@ -168,24 +172,27 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def extensions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in _unpacked(batch):
-                yield Windows(rows.column("text"), window).extended(rows.column("row").to_numpy(), rows.column("lone_anchors"))
+                yield Windows(rows.column("text"), window).extended(rows.column("row").to_numpy(), rows.column("copies").to_numpy(), rows.column("lone_anchors"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in _unpacked(batch):
                 found = Windows(rows.column("text"), window)
-                texts, removed = found.kept(rows.column("lone_anchors"), rows.column("lone_windows"))
+                texts, removed = found.kept(rows.column("copies").to_numpy(), rows.column("lone_anchors"), rows.column("lone_windows"))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc"), texts, pa.array(found.n_words, pa.int64()), pa.array(removed, pa.int64())],
                     names=["doc", "text", "n_words", "n_removed"],
                 )
 
     lone_anchors = _once(stored.select("row", "packed").mapInArrow(seeds, PLACES), "lone_anchors")
-    seeded = stored.select("row", "packed").join(lone_anchors, "row", "left")
+    copies = stored.groupBy("digest").agg(F.min("row").alias("row"), F.count(F.lit(1)).alias("copies")).drop("digest")
+    told = cut_lineage(copies.join(lone_anchors, "row", "full"))
+    zero = {"copies": F.coalesce("copies", F.lit(0).cast("long"))}
+    seeded = stored.select("row", "packed").join(told, "row", "left").withColumns(zero)
     lone_windows = _once(seeded.mapInArrow(extensions, PLACES), "lone_windows")
-    told = stored.join(lone_anchors, "row", "left").join(lone_windows, "row", "left").drop("row")
+    known = stored.select("row", "doc", "packed").join(told, "row", "left").join(lone_windows, "row", "left").withColumns(zero).drop("row")
     schema = stored.select("doc", F.lit("").alias("text"), F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
-    done = told.mapInArrow(cut, schema)
+    done = known.mapInArrow(cut, schema)
     own = [F.col("doc")[c].alias(c) if c != "text" else F.col("text") for c in docs.columns if c not in ("n_words", "n_removed")]
     return done.select(*own, "n_words", "n_removed")
 
