@@ -9,12 +9,13 @@ only sees per-round scalars (row counts, a handful of chosen source ids).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedweave.operators.graph import top_nodes
+from feedweave.operators.graph import top_nodes, vertices
 from feedweave.session import cut_lineage
 
 MERGE_EVERY = 8
@@ -89,8 +90,11 @@ def release(adjacency: Adjacency) -> None:
     adjacency.edges.unpersist()
 
 
-def _neighbours(frontier: DataFrame, adjacency: Adjacency) -> DataFrame:
-    """(source, node) one step from the frontier; frontier rows of hot nodes go to every salt."""
+def neighbours(frontier: DataFrame, adjacency: Adjacency) -> DataFrame:
+    """(source, node) one step from the frontier: what stands in `source` goes along each edge.
+
+    Frontier rows of hot nodes go to every salt.
+    """
     if adjacency.hot:
         every_salt = F.sequence(F.lit(0), F.lit(adjacency.salts - 1))
         salt = F.explode(F.when(F.col("node").isin(*adjacency.hot), every_salt).otherwise(F.array(F.lit(0))))
@@ -123,7 +127,7 @@ def bfs(
     while True:
         if max_rounds is not None and level >= max_rounds:
             raise RuntimeError(f"BFS did not finish within {max_rounds} rounds")
-        reached = _neighbours(frontier, adjacency)
+        reached = neighbours(frontier, adjacency)
         if undirected:
             seen = frontier.select("source", "node")
             if previous is not None:
@@ -133,7 +137,7 @@ def bfs(
             for p in pieces:
                 seen = seen.union(p.select("source", "node"))
         fresh = cut_lineage(
-            reached.join(seen, ["source", "node"], "left_anti").distinct().withColumn("dist", F.lit(level + 1))
+            reached.distinct().join(seen, ["source", "node"], "left_anti").withColumn("dist", F.lit(level + 1))
         )
         if fresh.isEmpty():
             break
@@ -152,23 +156,60 @@ def bfs(
     return cut_lineage(result)
 
 
+def follow_pointers(pointers: DataFrame) -> DataFrame:
+    """(node, up, hops): each node's last ancestor, where (node, up, hops) names the next one above and its distance.
+
+    Every round doubles the distance that the pointers span, so a chain of n nodes
+    takes log2(n) rounds.  Nodes that run in a circle have no last ancestor; once only
+    they are left, their number stays the same from round to round, and they are dropped.
+    Here and below, results made of many unions are dealt anew, as their partitions
+    would pile up over the rounds of a search.
+    """
+    open_, done = cut_lineage(pointers.select("node", "up", "hops")), []
+    left = None
+    while True:
+        above = open_.select(F.col("node").alias("up"), F.col("up").alias("next"), F.col("hops").alias("more"))
+        for d in done:
+            above = above.unionByName(d.select(F.col("node").alias("up"), F.col("up").alias("next"), F.col("hops").alias("more")))
+        moved = cut_lineage(open_.join(above, "up", "left"))
+        done.append(moved.filter("next is null").select("node", "up", "hops"))
+        open_ = moved.filter("next is not null").select("node", F.col("next").alias("up"), (F.col("hops") + F.col("more")).alias("hops"))
+        n = open_.count()
+        if n in (0, left):
+            return cut_lineage(reduce(DataFrame.unionByName, done).repartition("node"))
+        left = n
+
+
+def reachable_from(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """(node): everything reachable along edge direction from the nodes of `sources`, these included.
+
+    A node that only one other links to is reached exactly if that one is.  Such nodes
+    are first merged into their last ancestor that several link to (or none, or that is
+    a source), found by pointer jumping.  So the search takes as many rounds as there
+    are places on the way where links meet, however long the chains between them.
+    """
+    simple = cut_lineage(edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    sources = cut_lineage(sources.select("node").distinct())
+    parents = simple.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("n"), F.min("src").alias("up")).filter("n = 1")
+    single = cut_lineage(parents.join(sources, "node", "left_anti").select("node", "up", F.lit(1).cast("long").alias("hops")))
+    merged = follow_pointers(single)
+    met = simple.join(single.select(F.col("node").alias("dst")), "dst", "left_anti")
+    met = met.join(merged.select(F.col("node").alias("src"), "up"), "src", "left").select(F.coalesce("up", "src").alias("src"), "dst")
+    adjacency = prepare_adjacency(met.filter(F.col("src") != F.col("dst")))
+    try:
+        found = bfs(adjacency, sources.select(F.lit("").alias("source"), "node")).select("node")
+    finally:
+        release(adjacency)
+    below = merged.join(found.select(F.col("node").alias("up")), "up", "left_semi").select("node")
+    return found.union(below).repartition("node")
+
+
 def reachable(edges: DataFrame, source: str = "0") -> DataFrame:
     """(node): nodes reachable from `source` along edge direction, source included.
 
     The source appears only if it is a vertex of the graph.
     """
-    adj = prepare_adjacency(edges)
-    start = (
-        edges.select(F.col("src").alias("node"))
-        .union(edges.select(F.col("dst").alias("node")))
-        .filter(F.col("node") == source)
-        .distinct()
-        .select(F.lit(source).alias("source"), "node")
-    )
-    try:
-        return bfs(adj, start).select("node")
-    finally:
-        release(adj)
+    return reachable_from(edges, vertices(edges).filter(F.col("node") == source))
 
 
 def unreached(edges: DataFrame, vertices: DataFrame, source: str = "0") -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedweave.operators import graph as g
 from feedweave.operators import traversal as tr
+from feedweave.operators import web_structure as ws
 from feedweave.session import cut_lineage, read_back, run_dir
 from feedweave.sources.edges import split_edges, store_edges
 from feedweave.sources.tables import read_table, spread
@@ -136,6 +137,16 @@ def giant_component_diameter(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.range(1).select(F.lit(d).cast("int").alias("diameter"))
 
 
+def web_bow_tie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The region of every node: the web's core, what leads to it or is reached from it, and the rest."""
+    return ws.bow_tie(edges(spark, data_dir))
+
+
+def web_page_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
+    """The share of time that a random surfer spends on each node."""
+    return ws.page_rank(edges(spark, data_dir), damping)
+
+
 def web_graph_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole graph job in one run, as (section, key, value) rows.
 

@@ -79,3 +79,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame, job: str) -> DataFrame:
+    """Write `df` to a fresh folder and return what is read back.
+
+    A checkpoint also keeps the optimizer's notes on its columns, which double with each
+    of many nested rounds until planning takes all the time.  A stored table starts anew.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return read_back(path, df)
