@@ -106,9 +106,8 @@ def stream_persist_feeds(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_replay_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw messages without replays of the same line on the same topic within a day."""
     base = out_dir or run_dir(spark, "stream_replay_dedup")
-    stream = sj.drop_replays_stream(_source(spark, data_dir, "feed_messages"))
-    sj.run_available(stream, f"{base}/checkpoint", sink=f"{base}/out")
-    return spark.read.schema(stream.schema).parquet(f"{base}/out").select(*stream.columns)
+    sj.drop_replays(_source(spark, data_dir, "feed_messages"), base)
+    return sj.read_batches(spark, f"{base}/out", MESSAGE_SCHEMA).select(*MESSAGE_SCHEMA.names)
 
 
 def quote_stream_hourly_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

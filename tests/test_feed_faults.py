@@ -34,18 +34,31 @@ def test_rollups_keep_counts_over_batches_and_restarts(spark, scratch, sf001):
     assert _rows(sj.merge_category_counts(news)) == _rows(sj.hourly_category_counts(messages))
 
 
-def test_late_message_neither_stops_the_stream_nor_reopens_the_window(spark, scratch):
+def test_late_messages_are_kept_and_replays_found_over_batches(spark, scratch):
     base = os.path.join(scratch, "late-" + uuid.uuid4().hex[:8])
     start = dt.datetime(2022, 6, 10, 12)
     # Made-up lines: hours after the start, and the text.
-    batches = [[(0, "a"), (100, "b")], [(-80, "old"), (99, "b")], [(123.5, "b")]]
+    batches = [[(240, "a"), (264, "b")], [(0, "old"), (263, "b"), (5, "old")], [(287, "b"), (288.5, "a")], [(312, "b")]]
     for i, batch in enumerate(batches):
         rows = [("crypto", 0, 10 * i + k, start + dt.timedelta(hours=h), v) for k, (h, v) in enumerate(batch)]
         spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{base}/topic/part{i}")
         stream = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{base}/topic")
-        sj.run_available(sj.drop_replays_stream(stream), f"{base}/checkpoint", sink=f"{base}/out")
+        sj.drop_replays(stream, base)
+        sj.drop_replays(stream, base)  # a restart without news
     kept = [r.msg_offset for r in spark.read.parquet(f"{base}/out").collect()]
-    assert 21 not in kept and 20 not in kept and {0, 1} <= set(kept)
+    # "old" comes ten days late and counts once; 30 is a second after 24 hours later than 20.
+    assert sorted(kept) == [0, 1, 10, 21, 30]
+    newest = spark.read.parquet(f"{base}/seen/batch_id=3")
+    assert newest.filter(F.col("last") < F.lit(start + dt.timedelta(hours=312 - 24))).count() == 0
+
+
+def test_line_sent_very_often_is_summed_up_first(spark):
+    rows = spark.range(200_000).select(
+        F.lit("crypto").alias("topic"), F.lit(0).alias("kafka_partition"), F.col("id").alias("msg_offset"),
+        F.timestamp_seconds(1_650_000_000 + F.col("id")).cast("timestamp_ntz").alias("published_at"), F.lit("same").alias("value"),
+    )
+    days = sj.line_days(rows)
+    assert [r.msg_offset for r in sj.first_lines(days, days.limit(0)).collect()] == [0]
 
 
 def test_quoted_comma_stays_in_its_field(spark, tmp_path):
