@@ -157,6 +157,27 @@ def keyword_trend(above: DataFrame, bucket: str = "week", by_year: bool = False)
     return above.filter(t.isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
 
+def market_correlation(above: DataFrame, quotes: DataFrame, keywords: list[str] | None = None) -> DataFrame:
+    """(keyword, n_days, n_articles, correlation): does attention to a keyword move with the market?
+
+    Per day with quotes, the keyword's articles in `above` are set against the mean
+    price change of all quotes.  The correlation is null if there are fewer than two
+    days or if either is the same on all of them.
+    """
+    keywords = MARKET_KEYWORDS if keywords is None else keywords
+    market = quotes.filter("ts is not null and delta_percentage is not null").groupBy(F.to_date("ts").alias("date")).agg(F.avg("delta_percentage").alias("y"))
+    days = market.select("date", "y", F.explode(F.array(*map(F.lit, keywords))).alias("keyword"))
+    articles = above.filter("ts is not null").groupBy("keyword", F.to_date("ts").alias("date")).agg(F.count(F.lit(1)).alias("x"))
+    both = days.join(articles, ["keyword", "date"], "left").withColumn("x", F.coalesce("x", F.lit(0)))
+    moves = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    # The built-in correlation fails on constant columns.
+    share = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    correlation = F.when(moves, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), share))).alias("correlation")
+    found = both.groupBy("keyword").agg(F.count(F.lit(1)).alias("n_days"), F.sum("x").alias("n_articles"), correlation)
+    every = above.sparkSession.createDataFrame([(k,) for k in keywords], "keyword string")
+    return every.join(found, "keyword", "left").fillna(0, ["n_days", "n_articles"])
+
+
 def price_stats(quotes: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Minimum, maximum and mean rial price per symbol over events in the range."""
     return (

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from feedweave.functions.english import clean_text, split_sentences, tokenize
+from feedweave.operators.frequent import join_values
+from feedweave.session import cut_lineage
 
 DEFAULT_BUCKETS = 1 << 18
 
@@ -80,6 +82,26 @@ def counts(df: DataFrame, array_col: str, name: str) -> DataFrame:
     return df.select(F.explode(array_col).alias(name)).groupBy(name).agg(F.count(F.lit(1)).alias("n"))
 
 
+def collocations(tokens: DataFrame, words: str = "words") -> DataFrame:
+    """(first, second, n, score): neighbouring words that stand together more often than chance.
+
+    n counts the pair, over all sentences; score is the log-likelihood ratio of its two
+    by two table: each word there or not, as counted, against what independent words
+    would give.  The counts of first and second words come from the counts of pairs.
+    """
+    ends = F.transform(F.sequence(F.lit(1), F.size(words) - 1), lambda i: F.struct(F.get(words, i - 1).alias("first"), F.get(words, i).alias("second")))
+    found = tokens.filter(F.size(words) > 1).select(F.explode(ends).alias("p")).select("p.*")
+    pairs = cut_lineage(found.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n")))
+    total = pairs.agg(F.sum("n")).first()[0] or 0
+    a, b = (pairs.groupBy(w).agg(F.sum("n").alias(c), F.count(F.lit(1)).alias(f"{c}_pairs")) for w, c in (("first", "a"), ("second", "b")))
+    known = join_values(join_values(pairs, a, "first", "a", total, "second"), b, "second", "b", total, "first")
+    n, a, b, every = (F.col(c).cast("double") for c in ("n", "a", "b", "_total"))
+    cells = [(n, a * b), (a - n, a * (every - b)), (b - n, (every - a) * b), (every - a - b + n, (every - a) * (every - b))]
+    parts = [F.when(seen > 0, seen * F.log(seen * every / F.greatest(chance, F.lit(1e-300)))).otherwise(0.0) for seen, chance in cells]
+    scored = known.withColumn("_total", F.lit(total)).filter(n * every > a * b)
+    return scored.select("first", "second", "n", (2 * sum(parts[1:], parts[0])).alias("score"))
+
+
 def vocabulary(terms: DataFrame, array_col: str = "terms") -> DataFrame:
     return terms.select(F.explode(array_col).alias("word")).distinct()
 
@@ -103,9 +125,10 @@ def document_frequencies(tf: DataFrame, key: str = "term") -> DataFrame:
 
 def tf_idf(tf: DataFrame, n_docs: int) -> DataFrame:
     """(line_id, pos, term, tf, df, idf, weight) with idf = ln((N + 1) / (df + 1))."""
-    df = document_frequencies(tf)
+    tf = cut_lineage(tf)
+    total = tf.count()
     return (
-        tf.join(df, "term")
+        join_values(tf, document_frequencies(tf), "term", "df", total, "line_id")
         .withColumn("idf", smoothed_idf(n_docs))
         .withColumn("weight", F.col("tf") * F.col("idf"))
         .select("line_id", "pos", "term", "tf", "df", "idf", "weight")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweave.operators import text as tx
+from feedweave.session import read_back, run_dir
 from feedweave.sources.tables import read_table, spread
 
 
@@ -116,27 +117,31 @@ def book_tfidf_features(
 ) -> DataFrame:
     """Sentences with lengths, tokens, terms and hashed TF / TF-IDF vectors as arrays.
 
-    With `out_path` the feature rows are written as Parquet (replacing an
-    earlier run); with `model_path` the fitted hashing and weighting stages are
-    saved so they can be reloaded with `PipelineModel.load`.
+    The feature rows are written to `out_path` as Parquet (replacing an earlier run) and
+    read back.  The fitted hashing and weighting stages are saved to `model_path`;
+    `PipelineModel.load` gives them back.  Without paths both lie in a new folder
+    `tfidf-*` under the shared working folder.
     """
+    folder = run_dir(spark, "tfidf")
     toks = tx.tokens(tx.sentence_lengths(_sentences(spark, data_dir)))
     features, model = tx.hashed_features(toks)
-    if model_path:
-        model.write().overwrite().save(model_path)
-    if out_path:
-        features.write.mode("overwrite").parquet(out_path)
-        features = spark.read.parquet(out_path)
-    return features.select(
+    model.write().overwrite().save(model_path or f"{folder}/model")
+    features.write.mode("overwrite").parquet(out_path or f"{folder}/features")
+    return read_back(out_path or f"{folder}/features", features).select(
         "line_id", "pos", "sentence", "length", "words", "terms", "tf_index", "tf_value", "tfidf_value"
     )
 
 
 def sparse_vector_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-zero entries of the TF-IDF vectors, one row each."""
+    """Non-zero entries of the stored TF-IDF vectors, one row each."""
     return tx.vector_entries(book_tfidf_features(spark, data_dir), "tf_index", "tfidf_value")
 
 
+def book_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word pairs that stand together more often than chance, with their log-likelihood ratio."""
+    return tx.collocations(_tokens(spark, data_dir))
+
+
 def trigram_length_features(spark: SparkSession, data_dir: str, gap: int = 2) -> DataFrame:
     """Word lengths of every trigram and whether both neighbouring length gaps exceed `gap`."""
     return tx.trigram_lengths(_lines(spark, data_dir), gap)

@@ -248,8 +248,8 @@ def quote_feed_end_to_end(
     """The whole quote path over the polls, ending in per-symbol price statistics.
 
     polls -> quote elements -> fresh (event time within `max_age` of the poll) ->
-    daily archive of distinct fresh quotes -> 'crypto' lines published -> typed
-    prices -> statistics over the event-time range.  Unreadable elements are
+    daily archive of distinct fresh quotes -> 'crypto' lines published -> lines of
+    the topic typed -> statistics over the event-time range.  Unreadable elements are
     written as rejects.
     """
     base = run_dir(spark, "quote_feed")
@@ -273,7 +273,9 @@ def quote_feed_end_to_end(
     archived = spark.read.parquet(f"{base}/archive")
     quotes = archived.select(*[F.col(p).alias(q) for p, q in zip(qt.POLL_FIELDS, qt.QUOTE_FIELDS, strict=True)])
     pub.publish_rows(quotes, "crypto", f"{base}/topic")
-    in_range = na.filter_time_range(archived, start, end)
+    lines = pub.published_messages(spark, f"{base}/topic")
+    received = sj.quote_checked(lines.select("topic", F.lit(0).alias("kafka_partition"), F.col("row_index").alias("msg_offset"), "value"))
+    in_range = na.filter_time_range(received.filter("ts is not null and price_irr is not null").select(F.col("_symbol").alias("symbol"), "ts", "price_irr"), start, end)
     return in_range.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("price_irr").alias("min_price"),

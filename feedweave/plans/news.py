@@ -100,6 +100,11 @@ def keyword_trend_daily(spark: SparkSession, data_dir: str, by_year: bool = Fals
     return na.keyword_trend(keywords_above_quartile(spark, data_dir), "day", by_year)
 
 
+def keyword_market_correlation(spark: SparkSession, data_dir: str, keywords: list[str] | None = None) -> DataFrame:
+    """Correlation of each keyword's daily article count with the day's mean price change."""
+    return na.market_correlation(keywords_above_quartile(spark, data_dir, keywords), quote_events(spark, data_dir), keywords)
+
+
 def quote_price_stats(spark: SparkSession, data_dir: str, start=na.DEFAULT_START, end=na.DEFAULT_END) -> DataFrame:
     """Min, max and mean rial price per symbol over quote events in a range."""
     return na.price_stats(quote_events(spark, data_dir), start, end)

@@ -53,13 +53,13 @@ def recipe_train_test_split(spark: SparkSession, data_dir: str, seed: int = 1111
 def recipe_mlp_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Test-split predictions of the PCA + multilayer perceptron model.
 
-    With `model_path` the fitted pipeline (indexer, projection, network) is
-    saved there; `PipelineModel.load` gives the same predictions.
+    The fitted pipeline (indexer, projection, network) is saved to `model_path`, or to
+    `model` in a new folder `recipe-network-*` under the shared working folder;
+    `PipelineModel.load` gives the same predictions.
     """
     selected = cut_lineage(_selected(spark, data_dir))
     model, _, test = ml.fit_recipe_network(selected)
-    if model_path:
-        model.write().overwrite().save(model_path)
+    model.write().overwrite().save(model_path or f"{run_dir(spark, 'recipe-network')}/model")
     return ml.predict(model, test)
 
 
@@ -74,10 +74,13 @@ def prediction_weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trigram_length_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Logistic regression on trigram word lengths; training accuracy and majority share."""
+    """Logistic regression on trigram word lengths; training accuracy and majority share.
+
+    The fitted pipeline is saved to `model_path`, or to `model` in a new folder
+    `trigram-lengths-*` under the shared working folder.
+    """
     lines = read_table(spark, data_dir, "book_lines").select("line_id", "value")
     model = ml.trigram_pipeline().fit(lines)
-    if model_path:
-        model.write().overwrite().save(model_path)
+    model.write().overwrite().save(model_path or f"{run_dir(spark, 'trigram-lengths')}/model")
     predictions = model.transform(lines).select("label", F.col("prediction").cast("int").alias("prediction"))
     return ml.training_report(predictions)

@@ -7,6 +7,7 @@ first one stopped.  Without it, a run starts anew under the shared checkpoint fo
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedweave.session import run_dir
 from feedweave.sources.tables import table_path
@@ -81,6 +82,27 @@ def quote_stream_preprocess(spark: SparkSession, data_dir: str, out_dir: str | N
                        sj.CRYPTO_OUT_TOPICS, out_dir)
 
 
+RECORDS = "topic string, key binary, value binary, kafka_partition int, msg_offset long"
+
+
+def feed_records_preprocess(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every event of both raw topics as JSON for its persistence and its statistics topic.
+
+    Broker records lie in <out_dir>/records, skipped lines with a reason in <out_dir>/rejects.
+    """
+    base = out_dir or run_dir(spark, "feed_records")
+    sj.preprocess_records(_source(spark, data_dir, "feed_messages"), base)
+    records = sj.read_batches(spark, f"{base}/records", RECORDS)
+    return records.select("topic", "kafka_partition", "msg_offset", F.decode("value", "UTF-8").alias("value"))
+
+
+def news_stream_rejects_by_reason(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Skipped lines of both raw topics per reason and hour of publication: each micro-batch stores its counts, and all merge."""
+    out = _run_outputs(spark, data_dir, "feed_messages", "news_stream_rejects_by_reason", {"parts": sj.reject_counts}, out_dir=out_dir)
+    parts = sj.read_batches(spark, f"{out}/parts", _empty(spark, sj.reject_counts).schema)
+    return parts.groupBy("topic", "reason", "window_start").agg(F.sum("n").alias("n"))
+
+
 def stream_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw messages the news and quote preprocessors could not read, with a reason."""
     out = _run_outputs(
