@@ -16,10 +16,10 @@ def join_values(rows: DataFrame, values: DataFrame, key: str, n: str, total: int
     own = [c for c in values.columns if c != key]
     often = F.col(n) * most > total
     near = F.broadcast(values.filter(often).select(F.col(key).alias("_often"), F.struct(*own).alias("_near")))
-    far = values.filter(~often).select(F.col(key).alias("_rare"), F.struct(*own).alias("_far"))
+    far = values.filter(~often).select(F.col(key).cast("string").alias("_rare"), F.struct(*own).alias("_far"))
     marked = rows.join(near, F.col(key) == F.col("_often"), "left")
     # No key of `values` begins like this, so spread rows find no partner there.
     spread = F.concat(F.lit("\u0000"), F.xxhash64(spread_by).cast("string"))
-    dealt = marked.withColumn("_at", F.when(F.col("_often").isNull(), F.col(key)).otherwise(spread))
+    dealt = marked.withColumn("_at", F.when(F.col("_often").isNull(), F.col(key).cast("string")).otherwise(spread))
     found = dealt.join(far, F.col("_at") == F.col("_rare"), "left").withColumn("_found", F.coalesce("_near", "_far"))
     return found.filter("_found is not null").select(*[F.col(c) for c in rows.columns], *[F.col("_found")[c].alias(c) for c in own])

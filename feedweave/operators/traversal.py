@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedweave.operators.frequent import join_values
 from feedweave.operators.graph import top_nodes, vertices
 from feedweave.session import cut_lineage
 
@@ -217,21 +218,22 @@ def unreached(edges: DataFrame, vertices: DataFrame, source: str = "0") -> DataF
     return vertices.join(reachable(edges, source), "node", "left_anti")
 
 
-def _large_star(pairs: DataFrame) -> DataFrame:
+def _large_star(pairs: DataFrame, n: int) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest of the node and its neighbours; there are `n` pairs."""
     both = pairs.union(pairs.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
     both = both.select(F.col("hi").alias("u"), F.col("lo").alias("v"))
-    m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count(F.lit(1)).alias("n"))
     return (
-        both.filter(F.col("v") > F.col("u"))
-        .join(m, "u")
+        join_values(both.filter(F.col("v") > F.col("u")), m, "u", "n", 2 * n, "v")
         .select(F.col("v").alias("hi"), F.col("m").alias("lo"))
         .distinct()
     )
 
 
-def _small_star(pairs: DataFrame) -> DataFrame:
-    m = pairs.groupBy("hi").agg(F.min("lo").alias("m"))
-    joined = pairs.join(m, "hi")
+def _small_star(pairs: DataFrame, n: int) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them; there are `n` pairs."""
+    m = pairs.groupBy("hi").agg(F.min("lo").alias("m"), F.count(F.lit(1)).alias("n"))
+    joined = join_values(pairs, m, "hi", "n", n, "lo")
     to_min = joined.filter(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
     own = m.select("hi", F.col("m").alias("lo"))
     return to_min.union(own).distinct()
@@ -240,7 +242,7 @@ def _small_star(pairs: DataFrame) -> DataFrame:
 def _is_star_forest(pairs: DataFrame) -> bool:
     """True when every pair points to a root and every node has one root (one Spark job)."""
     his = pairs.select(F.col("hi").alias("lo")).distinct()
-    lo_not_root = pairs.join(his, "lo", "left_semi").select(F.lit(1).alias("v"))
+    lo_not_root = pairs.select("lo").distinct().join(his, "lo", "left_semi").select(F.lit(1).alias("v"))
     two_roots = pairs.groupBy("hi").count().filter(F.col("count") > 1).select(F.lit(1).alias("v"))
     return lo_not_root.union(two_roots).isEmpty()
 
@@ -250,7 +252,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
 
     Alternating large-star and small-star rounds (Kiveris et al., SoCC 2014)
     turn every component into a star around its smallest node in O(log^2 n)
-    rounds, independent of the component's diameter.
+    rounds, independent of the component's diameter.  The links of a node with very many
+    neighbours, as the root of a large component has, are dealt over all tasks.
     """
     simple = edges.filter(F.col("src") != F.col("dst"))
     pairs = cut_lineage(
@@ -259,7 +262,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         ).distinct()
     )
     for _ in range(max_rounds):
-        pairs = cut_lineage(_small_star(cut_lineage(_large_star(pairs))))
+        large = cut_lineage(_large_star(pairs, pairs.count()))
+        pairs = cut_lineage(_small_star(large, large.count()))
         if _is_star_forest(pairs):
             break
     else:
