@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweave.operators.frequent import join_values
@@ -294,11 +294,71 @@ def giant_component_edges(edges: DataFrame, components: DataFrame) -> DataFrame:
     return edges.join(members, "src", "left_semi")
 
 
+@dataclass(frozen=True)
+class Chains:
+    """A connected undirected graph without the inner nodes of its chains.
+
+    An inner node has two neighbours.  `ways` links the others, with the length of the
+    chain between them.  `inner` has two rows (node, end, last, hops) per inner node:
+    the node at either end of its chain, the chain's last link there, and the distance.
+    """
+
+    ways: Adjacency
+    inner: DataFrame
+
+
+def contract_chains(edges: DataFrame) -> Chains:
+    """Contract the chains of `undirected_simple` edges by pointer jumping along their links."""
+    ends = edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("n"), F.min("dst").alias("a"), F.max("dst").alias("b"))
+    ends = cut_lineage(ends)
+    two = ends.filter("n = 2")
+    if ends.filter("n != 2").isEmpty():  # a ring: one node has to stay
+        two = two.join(F.broadcast(ends.agg(F.min("node").alias("node"))), "node", "left_anti")
+    two = cut_lineage(two)
+
+    def link(a: str, b: str) -> Column:
+        return F.struct(F.col(a).alias("from"), F.col(b).alias("to"))
+
+    turns = F.array(F.struct(link("a", "node").alias("node"), link("node", "b").alias("up")), F.struct(link("b", "node").alias("node"), link("node", "a").alias("up")))
+    steps = two.select(F.explode(turns).alias("t")).select("t.*", F.lit(1).cast("long").alias("hops"))
+    inner = follow_pointers(steps).select(F.col("node.from").alias("before"), F.col("node.to").alias("node"), F.col("up.to").alias("end"), F.col("up").alias("last"), "hops")
+    inner = cut_lineage(inner)
+    gone = two.select("node")
+    direct = edges.join(gone.withColumnRenamed("node", "src"), "src", "left_anti").join(gone.withColumnRenamed("node", "dst"), "dst", "left_anti")
+    along = inner.join(gone.withColumnRenamed("node", "before"), "before", "left_anti").select(F.col("before").alias("src"), F.col("end").alias("dst"), F.col("hops") + 1)
+    ways = direct.select("src", "dst", F.lit(1).cast("long").alias("length")).union(along).filter("src != dst")
+    ways = ways.groupBy("src", "dst").agg(F.min("length").alias("length"))
+    return Chains(prepare_adjacency(ways.select("src", F.struct("dst", "length").alias("dst"))), inner)
+
+
+def distances(chains: Chains, sources: DataFrame) -> DataFrame:
+    """(source, node, dist) from each node of `sources` (source) to every node of the graph.
+
+    Each round passes shorter distances on along the contracted chains, so the number of
+    rounds doesn't depend on their lengths.  Inner nodes get theirs from both ends at last.
+    """
+    start = sources.join(chains.inner, F.col("source") == F.col("node"), "left").select("source", F.coalesce("end", "source").alias("node"), F.coalesce("hops", F.lit(0).cast("long")).alias("dist"), "last", "hops")
+    start = cut_lineage(start)
+    known = start.groupBy("source", "node").agg(F.min("dist").alias("dist")).withColumn("old", F.lit(None).cast("long"))
+    known = cut_lineage(known)
+    while True:
+        moved = known.filter("old is null or dist < old")
+        if moved.isEmpty():
+            break
+        sent = neighbours(moved.select(F.struct("source", "dist").alias("source"), "node"), chains.ways)
+        reached = sent.select("source.source", "node.dst", (F.col("source.dist") + F.col("node.length")).alias("dist"), F.lit(None).cast("long"))
+        every = known.select("source", "node", "dist", F.col("dist").alias("old")).union(reached)
+        known = cut_lineage(every.groupBy("source", "node").agg(F.min("dist").alias("dist"), F.min("old").alias("old")))
+    over = known.select("source", F.col("node").alias("end"), "dist").join(chains.inner, "end").select("source", "node", (F.col("dist") + F.col("hops")).alias("dist"))
+    beside = start.filter("last is not null").select("source", "last", F.col("hops").alias("from")).join(chains.inner, "last").select("source", "node", F.abs(F.col("hops") - F.col("from")))
+    return cut_lineage(known.select("source", "node", "dist").union(over).union(beside).groupBy("source", "node").agg(F.min("dist").cast("int").alias("dist")))
+
+
 def diameter(edges: DataFrame, batch: int = 16, max_passes: int = 64) -> int:
     """Exact diameter (in hops) of the undirected simple view of a connected graph.
 
-    Bounding-diameters (Takes and Kosters, CIKM 2011) with batched BFS: every
-    pass runs one multi-source BFS from `batch` sources and tightens, for each
+    Bounding-diameters (Takes and Kosters, CIKM 2011) with batched searches: every
+    pass finds the distances from `batch` sources, over contracted chains, and tightens, for each
     node v, lb(v) <= ecc(v) <= ub(v) with
         lb(v) >= max(d(s, v), ecc(s) - d(s, v)),   ub(v) <= ecc(s) + d(s, v).
     The diameter is proven once no node's upper bound exceeds the best lower
@@ -307,7 +367,8 @@ def diameter(edges: DataFrame, batch: int = 16, max_passes: int = 64) -> int:
     Raises instead of returning a bound if `max_passes` is not enough.
     """
     und = undirected_simple(edges)
-    adj = prepare_adjacency(und)
+    und = cut_lineage(und)
+    chains = contract_chains(und)
     try:
         nodes = cut_lineage(
             und.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("deg"))
@@ -329,8 +390,7 @@ def diameter(edges: DataFrame, batch: int = 16, max_passes: int = 64) -> int:
                 high = candidates.orderBy(F.desc_nulls_first("ub"), F.desc("deg"), F.asc("node")).limit(half)
                 low = candidates.orderBy(F.asc("lb"), F.desc("deg"), F.asc("node")).limit(batch - half)
                 chosen = high.union(low).distinct()
-            sources = chosen.select(F.col("node").alias("source"), "node")
-            dist = bfs(adj, sources, undirected=True)
+            dist = distances(chains, chosen.select(F.col("node").alias("source")))
             ecc = dist.groupBy("source").agg(F.max("dist").alias("ecc"))
             per_node = (
                 dist.join(F.broadcast(ecc), "source")
@@ -351,4 +411,4 @@ def diameter(edges: DataFrame, batch: int = 16, max_passes: int = 64) -> int:
             best = max(best, bounds.agg(F.max("lb")).first()[0] or 0)
         raise RuntimeError(f"diameter not proven within {max_passes} passes")
     finally:
-        release(adj)
+        release(chains.ways)

@@ -89,3 +89,21 @@ def test_salted_hub_gives_same_levels(spark):
     want = {("h", n): d for n, d in bfs(out, "h").items()}
     want.update({("5", n): d for n, d in bfs(out, "5").items()})
     assert got == want
+
+
+def test_distances_over_chains_rings_and_loops(spark):
+    """Two hubs joined by chains of several lengths, a chain back to its own start, and a long tail."""
+    def chain(name, a, b, n):
+        inside = [f"{name}{i}" for i in range(n)]
+        return list(zip([a, *inside], [*inside, b], strict=True))
+
+    hubs = chain("p", "A", "B", 3) + chain("q", "A", "B", 6) + chain("loop", "B", "B", 5) + chain("tail", "A", "end", 8) + [("A", "x"), ("B", "y")]
+    for edges in (hubs, chain("ring", "r", "r", 8)):
+        und = {}
+        for a, b in edges:
+            und.setdefault(a, set()).add(b)
+            und.setdefault(b, set()).add(a)
+        want = {(s, v): d for s in und for v, d in bfs(und, s).items()}
+        chains = tr.contract_chains(tr.undirected_simple(spark.createDataFrame(edges, "src string, dst string")))
+        got = tr.distances(chains, spark.createDataFrame([(s,) for s in und], "source string"))
+        assert {(r.source, r.node): r.dist for r in got.collect()} == want
