@@ -36,7 +36,7 @@ def _after_scheme(url: Column) -> Column:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
-    """(page_id, host, path, rule, verdict) for each distinct page_id and url.
+    """(page_id, host, path, rule, verdict) for each row, repeated ones and those without an id too.
 
     A rule fits its host and every subdomain, if the path starts with the rule's.
     Each URL is expanded into the host suffixes and path prefixes of exactly those
@@ -52,6 +52,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     )
     shapes = [F.struct(F.lit(r.labels).alias("labels"), F.lit(r.chars).alias("chars")) for r in keyed.select("labels", "chars").distinct().collect()]
     urls = pages.select("page_id", "url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    # Equal rows are judged once and given back as often as they came.
+    urls = urls.groupBy("page_id", "url", "host", "path").agg(F.count(F.lit(1)).cast("int").alias("rows"))
     fitting = F.filter(
         F.array(*shapes).cast("array<struct<labels:int,chars:int>>"),
         lambda s: (s.labels <= F.size(F.split("host", r"\."))) & (s.chars <= F.length("path")),
@@ -65,8 +67,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     best = F.max(F.struct(F.length("rule"), F.col("verdict"), F.col("rule"))).alias("best")
     return (
         expanded.join(digests, meets, "left")
-        .groupBy("page_id", "url", "host", "path")
+        .groupBy("page_id", "url", "host", "path", "rows")
         .agg(best)
+        .withColumn("_row", F.explode(F.array_repeat(F.lit(1), F.col("rows"))))
         .select("page_id", "host", "path", "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
     )
 
