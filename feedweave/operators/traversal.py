@@ -105,9 +105,7 @@ def neighbours(frontier: DataFrame, adjacency: Adjacency) -> DataFrame:
     return keyed.join(adjacency.edges, ["src", "salt"]).select("source", F.col("dst").alias("node"))
 
 
-def bfs(
-    adjacency: Adjacency, sources: DataFrame, max_rounds: int | None = None, undirected: bool = False
-) -> DataFrame:
+def bfs(adjacency: Adjacency, sources: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Level-synchronous BFS from many sources at once.
 
     `sources` has columns (source, node): each source starts at its node.
@@ -115,28 +113,20 @@ def bfs(
 
     Every new level is checkpointed to the shared folder, so no plan grows with
     the number of rounds and a lost executor recomputes one level at most; the
-    visited levels are merged into one checkpoint every MERGE_EVERY rounds.  On an undirected adjacency a neighbour of level L lies in
-    level L-1, L or L+1, so new nodes are found by an anti-join with the last
-    two levels instead of everything visited.
+    visited levels are merged into one checkpoint every MERGE_EVERY rounds.
     Raises if `max_rounds` levels are not enough to finish.
     """
     state = cut_lineage(sources.select("source", "node", F.lit(0).alias("dist")).distinct())
     pieces: list[DataFrame] = []
-    previous: DataFrame | None = None
     frontier = state
     level = 0
     while True:
         if max_rounds is not None and level >= max_rounds:
             raise RuntimeError(f"BFS did not finish within {max_rounds} rounds")
         reached = neighbours(frontier, adjacency)
-        if undirected:
-            seen = frontier.select("source", "node")
-            if previous is not None:
-                seen = seen.union(previous.select("source", "node"))
-        else:
-            seen = state.select("source", "node")
-            for p in pieces:
-                seen = seen.union(p.select("source", "node"))
+        seen = state.select("source", "node")
+        for p in pieces:
+            seen = seen.union(p.select("source", "node"))
         fresh = cut_lineage(
             reached.distinct().join(seen, ["source", "node"], "left_anti").withColumn("dist", F.lit(level + 1))
         )
@@ -144,7 +134,7 @@ def bfs(
             break
         level += 1
         pieces.append(fresh)
-        previous, frontier = frontier, fresh
+        frontier = fresh
         if len(pieces) >= MERGE_EVERY:
             merged = state
             for p in pieces:

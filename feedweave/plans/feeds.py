@@ -64,14 +64,16 @@ def news_daily_merge(
     """Each day's snapshots merged without exact repeats, read from the archive that this writes.
 
     <out_dir>/archive is partitioned by year, month and day, and <out_dir>/merged tells
-    which snapshots went into each day.  A rerun replaces only the days it merges.
+    which snapshots went into each day.  A rerun replaces only the days it merges, and
+    with `days` (as `YYYY-MM-DD`) only these are returned.
     """
     out_dir, rows = out_dir or run_dir(spark, "news_daily_merge"), _articles(spark, data_dir)
     merged = art.merge_daily(rows, days)
     art.write_daily_archive(merged, f"{out_dir}/archive")
     snapshots = art.merged_snapshots(rows, days).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     snapshots.partitionBy("day").parquet(f"{out_dir}/merged")
-    return read_back(f"{out_dir}/archive", merged)
+    archive = read_back(f"{out_dir}/archive", merged)
+    return archive if days is None else archive.filter(F.col("day").isin(days))
 
 
 def article_current_version(spark: SparkSession, data_dir: str) -> DataFrame:

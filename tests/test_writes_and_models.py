@@ -151,3 +151,10 @@ def test_edges_set_aside_and_store(spark, scratch, odd_dir):
     path = fresh(scratch, "edges")
     store_edges(edges, path, 4)
     assert spark.read.parquet(path).count() == edges.count()
+
+
+def test_merge_of_some_days_returns_only_these(spark, scratch, sf0001):
+    out = fresh(scratch, "some-days")
+    every = [r.day for r in feeds.news_daily_merge(spark, sf0001, out_dir=out).select("day").distinct().collect()]
+    again = feeds.news_daily_merge(spark, sf0001, days=every[:1], out_dir=out)
+    assert len(every) > 1 and {r.day for r in again.collect()} == set(every[:1])
