@@ -26,7 +26,7 @@ def lookup_join(
         joined = rows.join(F.broadcast(table), reduce(lambda a, b: a & b, match), "left")
     else:
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-        copies = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).cast("long"))
+        copies = table.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
         joined = salted.join(copies, reduce(lambda a, b: a & b, match) & (F.col("_salt") == F.col("_copy")), "left")
         joined = joined.drop("_salt", "_copy")
     return joined.drop(*[f"_key_{c}" for c in keys])
