@@ -34,3 +34,9 @@ def test_near_duplicates_are_dropped_from_long_tables(near_copies, monkeypatch):
     monkeypatch.setattr(jaccard, "lookup_join", partial(lookup_join, max_rows=1))
     kept = {r.doc_id for r in jaccard.drop_near_duplicates(near_copies).collect()}
     assert kept == {i for i in range(24) if i % 3 != 1}
+
+
+def test_components_of_long_tables(near_copies, monkeypatch):
+    monkeypatch.setattr(jaccard, "lookup_join", partial(lookup_join, max_rows=1))
+    found = {r.doc_id: r.component_id for r in jaccard.near_duplicates(near_copies).collect()}
+    assert found == {i: i - (i % 3 == 1) for i in range(24)}
