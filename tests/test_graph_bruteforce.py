@@ -73,6 +73,13 @@ def test_diameter_raises_when_not_proven(spark):
         tr.diameter(df, batch=1, max_passes=1)
 
 
+def test_diameter_tries_only_the_end_of_a_long_tail(spark):
+    """A hub with 20 leaves and a tail of 12 nodes: searches from the hub and the tail's end prove 13."""
+    links = [("h", f"leaf{i}") for i in range(20)] + [("h", "t0")] + [(f"t{i}", f"t{i + 1}") for i in range(11)]
+    df = spark.createDataFrame(links, "src string, dst string")
+    assert tr.diameter(df, batch=1, max_passes=3) == 13
+
+
 def test_salted_hub_gives_same_levels(spark):
     hub_edges = [("h", str(i)) for i in range(40)] + [(str(i), "h") for i in range(0, 40, 3)]
     rnd = random.Random(7)
