@@ -21,7 +21,6 @@ from feedweave.session import cut_lineage
 
 MERGE_EVERY = 8
 HOT_SALTS = 32
-EDGES_PER_PARTITION = 1_000_000
 
 
 def undirected_simple(edges: DataFrame) -> DataFrame:
@@ -32,7 +31,7 @@ def undirected_simple(edges: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Adjacency:
-    """Distinct (src, salt, dst) edges hash-partitioned by (src, salt), checkpointed.
+    """Distinct (src, salt, dst) edges, kept hash-partitioned by src, or by (src, salt) if a source is hot.
 
     Sources with more than `threshold` out-edges are "hot": their edges are
     spread over `salts` buckets so that no single task holds a hub's whole
@@ -41,7 +40,7 @@ class Adjacency:
     """
 
     edges: DataFrame
-    hot: tuple[str, ...]
+    hot: tuple[str | int, ...]
     salts: int
 
 
@@ -50,21 +49,18 @@ def prepare_adjacency(
 ) -> Adjacency:
     """Shuffle the adjacency once for every BFS round that follows.
 
-    Every round joins its frontier on (src, salt); only the frontier is
-    shuffled.  The checkpointed adjacency is also kept in executor memory
-    (spilling to disk) while the traversal runs; a lost block is re-read from
-    the checkpoint.  Call `release` when done.  The adjacency gets about one partition per EDGES_PER_PARTITION
-    edges (at least twice the default parallelism, at most the shuffle partitions),
-    because its partitions are read in every round.  The default threshold is
+    Every round joins its frontier to it; only the frontier is shuffled.  For that the
+    adjacency is kept in executor memory (spilling to disk) just as it was dealt: read
+    back from a checkpoint, it would be shuffled again in every round.  A lost block is
+    dealt anew from the checkpointed edges.  Call `release` when done.  It has as many
+    partitions as any shuffle, since Spark would deal a table with fewer again.
+    The default threshold is
     max(min_threshold, edges / 1000), so at most 1000 sources are hot.
     """
     spark = edges.sparkSession
     adj = cut_lineage(edges.select("src", "dst").distinct())
     n_edges = adj.count()
-    parts = min(
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        max(2 * spark.sparkContext.defaultParallelism, n_edges // EDGES_PER_PARTITION),
-    )
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if threshold is None:
         threshold = max(min_threshold, n_edges // 1000)
     hot = cut_lineage(
@@ -79,10 +75,10 @@ def prepare_adjacency(
             F.when(F.col("hot_src").isNotNull(), F.pmod(F.xxhash64("dst"), F.lit(salts)).cast("int")).otherwise(0),
         )
         .select("src", "salt", "dst")
-        .repartition(parts, "src", "salt")
     )
     hot_ids = tuple(r.hot_src for r in hot.collect())
-    stored = cut_lineage(salted).persist(StorageLevel.MEMORY_AND_DISK)
+    stored = salted.repartition(parts, *(("src", "salt") if hot_ids else ("src",))).persist(StorageLevel.MEMORY_AND_DISK)
+    stored.count()
     return Adjacency(stored, hot_ids, salts)
 
 
@@ -96,13 +92,12 @@ def neighbours(frontier: DataFrame, adjacency: Adjacency) -> DataFrame:
 
     Frontier rows of hot nodes go to every salt.
     """
+    keyed, keys = frontier.select("source", F.col("node").alias("src")), ["src"]
     if adjacency.hot:
         every_salt = F.sequence(F.lit(0), F.lit(adjacency.salts - 1))
-        salt = F.explode(F.when(F.col("node").isin(*adjacency.hot), every_salt).otherwise(F.array(F.lit(0))))
-    else:
-        salt = F.lit(0)
-    keyed = frontier.select("source", F.col("node").alias("src"), salt.alias("salt"))
-    return keyed.join(adjacency.edges, ["src", "salt"]).select("source", F.col("dst").alias("node"))
+        salt = F.explode(F.when(F.col("src").isin(*adjacency.hot), every_salt).otherwise(F.array(F.lit(0))))
+        keyed, keys = keyed.select("source", "src", salt.alias("salt")), ["src", "salt"]
+    return keyed.join(adjacency.edges, keys).select("source", F.col("dst").alias("node"))
 
 
 def bfs(adjacency: Adjacency, sources: DataFrame, max_rounds: int | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweave.operators import traversal as tr
+from feedweave.operators.frequent import join_values
 from feedweave.operators.graph import vertices
 from feedweave.session import cut_lineage, store
 
@@ -93,28 +94,36 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
     target alike, and goes to any node otherwise or where no link leaves.  That last
     rule gives all nodes the same extra rank, so it only scales the ranks: they are
     solved without it, as 1 + damping * (what the links bring in), and then divided by
-    their sum.  Starting from 1 each value only rises.  The steps end when none rises by
-    more than the share `tolerance`; what is still missing then is about
-    damping / (1 - damping) times that.
-
-    A node's value goes along its links by one shuffle join per step.  The links of hubs
-    are spread over several tasks, and what reaches a node is summed up before the shuffle.
+    their sum.  Starting from 1 each value only rises, and each step sends only the last
+    rises along the links.  A node holds its rise back while that is at most the share
+    `tolerance` of its value; the steps end when all nodes do.  What is still missing
+    then is about damping / (1 - damping) times that.
+
+    Nodes go by number, and links and values are dealt by the same numbers, so a step
+    shuffles nothing but what reaches a node, summed up before.  The links of hubs are
+    spread over several tasks.
     """
     links = cut_lineage(edges.select("src", "dst").distinct())
-    both = links.select(F.col("src").alias("node"), F.lit(1).alias("out")).union(links.select("dst", F.lit(0)))
-    ranks = both.groupBy("node").agg(F.sum("out").alias("out")).select("node", F.lit(1.0).alias("value"), F.lit(0.0).alias("old"), "out")
-    adjacency = tr.prepare_adjacency(links)
+    both = links.select(F.col("src").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("in")).union(links.select("dst", F.lit(0), F.lit(1)))
+    nodes = cut_lineage(both.groupBy("node").agg(F.sum("out").alias("out"), F.sum("in").alias("in")).withColumn("id", F.monotonically_increasing_id()))
+    n_links = links.count()
+    starts = join_values(links, nodes.select(F.col("node").alias("src"), F.col("id").alias("from"), "out"), "src", "out", n_links, "dst")
+    numbered = join_values(starts.select("from", "dst"), nodes.select(F.col("node").alias("dst"), F.col("id").alias("to"), "in"), "dst", "in", n_links, "from")
+    adjacency = tr.prepare_adjacency(numbered.select(F.col("from").alias("src"), F.col("to").alias("dst")))
+    sends = (F.col("out") > 0) & (F.col("rise") > tolerance * F.col("value"))
+    state = nodes.select(F.col("id").alias("node"), F.lit(1.0).alias("value"), F.lit(1.0).alias("rise"), "out")
     try:
         for _ in range(max_rounds):
             for _ in range(steps):
-                sent = tr.neighbours(ranks.filter("out > 0").select((damping * F.col("value") / F.col("out")).alias("source"), "node"), adjacency)
-                stay = ranks.select("node", F.lit(1.0).alias("value"), F.col("value").alias("old"), "out")
-                every = stay.union(sent.select("node", "source", F.lit(0.0), F.lit(0).cast("long")))
-                ranks = every.groupBy("node").agg(F.sum("value").alias("value"), F.max("old").alias("old"), F.max("out").alias("out"))
-            ranks = cut_lineage(ranks)
-            total, change = ranks.agg(F.sum("value"), F.max(1 - F.col("old") / F.col("value"))).first()
-            if total is None or change <= tolerance:
-                return ranks.select("node", (F.col("value") / F.lit(total)).alias("rank"))
+                sent = tr.neighbours(state.filter(sends).select((damping * F.col("rise") / F.col("out")).alias("source"), "node"), adjacency)
+                came = sent.groupBy("node").agg(F.sum("source").alias("came"))
+                more = F.coalesce("came", F.lit(0.0))
+                state = state.join(came, "node", "left").select("node", (F.col("value") + more).alias("value"), (F.when(sends, 0.0).otherwise(F.col("rise")) + more).alias("rise"), "out")
+            state = cut_lineage(state)
+            total, left = state.agg(F.sum("value"), F.count_if(sends)).first()
+            if not left:
+                values = state.select(F.col("node").alias("id"), "value")
+                return nodes.select("node", "id").join(values, "id").select("node", (F.col("value") / F.lit(total)).alias("rank"))
         raise RuntimeError(f"ranks still change after {max_rounds * steps} steps")
     finally:
         tr.release(adjacency)

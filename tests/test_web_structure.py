@@ -7,7 +7,9 @@ import random
 import numpy as np
 import pytest
 
+from feedweave.operators import traversal as tr
 from feedweave.operators import web_structure as ws
+from feedweave.session import cut_lineage
 
 
 def reach(edges, start):
@@ -89,3 +91,20 @@ def test_page_rank_equals_exact_solution(spark, edges):
 def test_empty_graph(spark):
     none = spark.createDataFrame([], "src string, dst string")
     assert ws.page_rank(none).count() == ws.bow_tie(none).count() == 0
+
+
+@pytest.mark.parametrize("threshold", [None, 1], ids=["even", "with hubs"])
+def test_a_step_shuffles_no_links(spark, threshold):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")  # as if the tables were too long to be broadcast
+    adjacency = tr.prepare_adjacency(spark.createDataFrame(EXAMPLE, "src string, dst string"), threshold=threshold)
+    try:
+        start = cut_lineage(spark.createDataFrame([("x", "2"), ("y", "5")], "source string, node string"))
+        step = tr.neighbours(start, adjacency)
+        assert sorted(map(tuple, step.collect())) == [("x", "0"), ("x", "3"), ("y", "0"), ("y", "8")]
+        plan = step._jdf.queryExecution().executedPlan().toString()
+        assert plan.split("InMemoryRelation")[0].count("Exchange") == 1
+    finally:
+        tr.release(adjacency)
+        spark.conf.set(name, before)
