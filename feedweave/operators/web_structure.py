@@ -73,13 +73,29 @@ def largest_core(edges: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return core, *around
 
 
+def _tied(edges: DataFrame, known: DataFrame) -> DataFrame:
+    """(node): the nodes outside of `known`, a connected set, that are joined to it if direction is ignored.
+
+    Only links of the other nodes have to be followed: those between two of them make
+    components, and a single link to a known node ties a whole component.
+    """
+    known = cut_lineage(known.select("node").distinct())
+    links = edges.filter(F.col("src") != F.col("dst")).select("src", "dst")
+    for end in ("src", "dst"):
+        marked = known.select(F.col("node").alias(end), F.lit(True).alias(f"{end}_known"))
+        links = links.join(marked, end, "left")
+    links = cut_lineage(links.filter("src_known is null or dst_known is null"))
+    components = cut_lineage(tr.connected_components(links.filter("src_known is null and dst_known is null").select("src", "dst")))
+    beside = links.filter("src_known or dst_known").select(F.when(F.col("src_known"), F.col("dst")).otherwise(F.col("src")).alias("node")).distinct()
+    beside = cut_lineage(beside)
+    homes = components.join(beside, "node", "left_semi").select("component").distinct()
+    return components.join(homes, "component", "left_semi").select("node").union(beside)
+
+
 def bow_tie(edges: DataFrame) -> DataFrame:
     """(node, region): core, in (leads to it), out (reached from it), tendril (tied to it otherwise) or island."""
     core, after, before = largest_core(edges)
-    components = cut_lineage(tr.connected_components(edges))
-    home = components.join(core.limit(1), "node", "left_semi").select("component")
-    tied = components.join(F.broadcast(home), "component", "left_semi").select("node")
-    marks = [core, before, after, tied, vertices(edges)]
+    marks = [core, before, after, _tied(edges, after.union(before)), vertices(edges)]
     ranked = marks[0].select("node", F.lit(0).alias("rank"))
     for i, mark in enumerate(marks[1:], 1):
         ranked = ranked.union(mark.select("node", F.lit(i)))

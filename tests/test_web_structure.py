@@ -68,6 +68,15 @@ def test_reversal_swaps_in_and_out(spark):
     assert back == {v: {"in": "out", "out": "in"}.get(r, r) for v, r in there.items()}
 
 
+def test_bow_tie_labels_only_what_its_searches_left(spark, monkeypatch):
+    label, seen = tr.connected_components, []
+    monkeypatch.setattr(tr, "connected_components", lambda links: seen.append({tuple(r) for r in links.collect()}) or label(links))
+    edges = [*EXAMPLE, ("9", "8"), ("9", "10"), ("11", "10")]
+    table = spark.createDataFrame(edges, "src string, dst string")
+    assert {r.node: r.region for r in ws.bow_tie(table).collect()} == regions(edges)
+    assert seen == [{("6", "7"), ("9", "8"), ("9", "10"), ("11", "10")}]
+
+
 def solved(edges, damping):
     """Ranks as the exact solution of the linear equations."""
     nodes = sorted({x for e in edges for x in e})
